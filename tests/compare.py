@@ -35,13 +35,19 @@ def norm(v, digits: int = 6):
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         if (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0) and v.tzinfo is None:
             return v.date().isoformat()
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "to_pydatetime"):
+        return norm(v.to_pydatetime(), digits)
     if hasattr(v, "isoformat"):
         return v.isoformat()
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return norm(v.item(), digits)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(norm(x, digits) for x in v)
     if v is getattr(__import__("pandas"), "NaT"):

@@ -123,3 +123,14 @@ cust AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY customer_id) AS rn FROM customers) c
   WHERE rn = 1
 )"""
+
+CLEAN_TRANSACTIONS_SQL = f"""
+WITH {CLEAN_FACTS_SQL}, src AS (
+  SELECT f.*, p.year, p.month, p.quarter, p.day_of_week
+  FROM fact f JOIN (SELECT transaction_id, ingest_seq, year, month, quarter, day_of_week FROM pos_transactions) p
+    ON f.transaction_id = p.transaction_id AND f.ingest_seq = p.ingest_seq)
+SELECT DISTINCT transaction_id, transaction_date, store_id, customer_id, product_id, quantity, unit_price, discount_pct,
+       discount_amount, total_amount, total_cost, profit, profit_margin, payment_method, year, month, quarter,
+       day_of_week
+FROM src
+"""

@@ -22,6 +22,7 @@ from tillwise.functions.calendar import month_start, months_between_starts
 from tillwise.operators.cleaning import CLEAN_FACTS_SQL
 from tillwise.operators.quantiles import exact_quantiles, values_at_ranks
 from tillwise.sources.schemas import TOTAL
+from tillwise.sources.workspace import checkpointed
 
 _ONE = F.lit(1)
 QUARTILE_NAMES = ["q1", "q2", "q3"]
@@ -94,7 +95,7 @@ def frequency_boundaries(rfm: DataFrame) -> DataFrame:
 
 def rfm_scores(facts: DataFrame) -> DataFrame:
     """RFM metrics plus quartile scores and the three-digit code (digits r, f, m)."""
-    rfm = rfm_metrics(facts)
+    rfm = checkpointed(rfm_metrics(facts))
     long = rfm.select(
         F.lit("recency").alias("metric"), F.col("recency").cast("decimal(22,2)").alias("value")
     ).unionByName(rfm.select(F.lit("monetary").alias("metric"), F.col("monetary").alias("value")))

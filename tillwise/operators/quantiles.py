@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.sources.workspace import checkpointed
+
 BUCKETS = 4096
 
 
@@ -52,12 +54,26 @@ def values_at_ranks(
     ``rank`` and ``value`` for every target whose rank exists in its group.
     """
     g = list(group_cols)
-    v = F.col(value_col)
     wanted = targets.select(*g, F.col("rank").cast("long").alias("rank")).distinct()
-    present = values.select(*g, value_col).filter(v.isNotNull())
+    present = values.select(*g, value_col).filter(F.col(value_col).isNotNull())
     if g:
         present = present.join(F.broadcast(wanted.select(*g).distinct()), g, "left_semi")
-    counted = present.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    return _lookup_ranks(distinct_counts(present, value_col, g), value_col, wanted, g, buckets)
+
+
+def distinct_counts(values: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-null values per group with their multiplicity ``_n``, stored once.
+
+    This is the only pass over the raw values; every later pass of the rank
+    search reads this (much smaller) stored table.
+    """
+    g = list(group_cols)
+    present = values.select(*g, value_col).filter(F.col(value_col).isNotNull())
+    return checkpointed(present.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def _lookup_ranks(counted: DataFrame, value_col: str, wanted: DataFrame, g: list[str], buckets: int) -> DataFrame:
+    v = F.col(value_col)
     stats = counted.groupBy(*g).agg(F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi"))
     lo = F.col("_lo").cast("double")
     hi = F.col("_hi").cast("double")
@@ -94,11 +110,23 @@ def exact_quantiles(
     """Exact linearly interpolated quantiles of ``value_col`` per group.
 
     Returns ``group_cols`` plus one double column per name in ``names``
-    (NULL for a group without non-null values - such groups are absent).
+    (groups without non-null values are absent).
     """
     g = list(group_cols)
-    v = F.col(value_col)
-    counts = df.filter(v.isNotNull()).groupBy(*g).agg(F.count(F.lit(1)).alias("_cnt"))
+    return quantiles_of_counts(distinct_counts(df, value_col, g), value_col, probs, names, g, buckets)
+
+
+def quantiles_of_counts(
+    counted: DataFrame,
+    value_col: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    group_cols: Sequence[str] = (),
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """:func:`exact_quantiles` over a :func:`distinct_counts` table."""
+    g = list(group_cols)
+    counts = counted.groupBy(*g).agg(F.sum("_n").alias("_cnt"))
     spec = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
     positions = (
         counts.select(*g, "_cnt", F.explode(spec).alias("_q"))
@@ -106,17 +134,22 @@ def exact_quantiles(
         .withColumn("_k0", F.floor("_pos").cast("long"))
         .withColumn("_k1", F.least(F.col("_k0") + 1, F.col("_cnt") - 1))
         .withColumn("_frac", F.col("_pos") - F.col("_k0"))
-        .select(*g, F.col("_q.i").alias("_i"), "_k0", "_k1", "_frac")
     )
-    ranks = positions.select(*g, F.col("_k0").alias("rank")).unionByName(positions.select(*g, F.col("_k1").alias("rank")))
-    found = values_at_ranks(df, value_col, ranks, g, buckets).withColumn("value", F.col("value").cast("double"))
-    lo_vals = found.withColumnRenamed("rank", "_k0").withColumnRenamed("value", "_v0")
-    hi_vals = found.withColumnRenamed("rank", "_k1").withColumnRenamed("value", "_v1")
-    q = (
-        positions.join(lo_vals, g + ["_k0"])
-        .join(hi_vals, g + ["_k1"])
-        .withColumn("_q", F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0")))
+    # One row per (quantile, side): the lower and upper neighbouring ranks.
+    sides = positions.select(
+        *g,
+        F.col("_q.i").alias("_i"),
+        "_frac",
+        F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_k0").alias("rank")), F.struct(F.lit(1).alias("side"), F.col("_k1").alias("rank")))).alias("_s"),
+    ).select(*g, "_i", "_frac", F.col("_s.side").alias("_side"), F.col("_s.rank").alias("rank"))
+    wanted = sides.select(*g, "rank").distinct()
+    found = _lookup_ranks(counted, value_col, wanted, g, buckets).withColumn("value", F.col("value").cast("double"))
+    paired = sides.join(F.broadcast(found), g + ["rank"]).groupBy(*g, "_i").agg(
+        F.max("_frac").alias("_frac"),
+        F.max(F.when(F.col("_side") == 0, F.col("value"))).alias("_v0"),
+        F.max(F.when(F.col("_side") == 1, F.col("value"))).alias("_v1"),
     )
+    q = paired.withColumn("_q", F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0")))
     wide = [F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
     if g:
         return q.groupBy(*g).agg(*wide)
