@@ -30,7 +30,6 @@ from tillwise.operators.quantiles import exact_quantiles
 from tillwise.operators.summaries import segment_buyers
 from tillwise.sources.schemas import TOTAL
 
-_ONE = F.lit(1)
 
 # Target margin drawn on the category margin chart, in percent.
 MARGIN_TARGET = 35
@@ -49,7 +48,7 @@ def monthly_series(facts: DataFrame) -> DataFrame:
     dated = facts.filter(F.col("transaction_date").isNotNull())
     return (
         dated.groupBy(F.trunc("transaction_date", "month").alias("month"))
-        .agg(_money("total_amount").alias("revenue"), _money("profit").alias("profit"), F.count(_ONE).alias("transactions"))
+        .agg(_money("total_amount").alias("revenue"), _money("profit").alias("profit"), F.count(F.lit(1)).alias("transactions"))
         .orderBy("month")
     )
 
@@ -93,7 +92,7 @@ def weekday_revenue(facts: DataFrame) -> DataFrame:
     spark = facts.sparkSession
     d = F.col("transaction_date")
     g = facts.filter(d.isNotNull()).groupBy(F.weekday(d).alias("day_order")).agg(
-        _money("total_amount").alias("revenue"), F.count(_ONE).alias("transactions")
+        _money("total_amount").alias("revenue"), F.count(F.lit(1)).alias("transactions")
     )
     return (
         weekday_labels(spark)
@@ -145,7 +144,7 @@ def _per_key(facts: DataFrame, key: str) -> DataFrame:
     return facts.filter(F.col(key).isNotNull()).groupBy(key).agg(
         _money("total_amount").alias("_amount"),
         _money("profit").alias("_profit"),
-        F.count(_ONE).alias("_rows"),
+        F.count(F.lit(1)).alias("_rows"),
         F.sum("quantity").cast("long").alias("_units"),
         _money("unit_price").alias("_price"),
         F.count("unit_price").alias("_price_n"),
@@ -332,7 +331,7 @@ def payment_revenue(facts: DataFrame) -> DataFrame:
     return (
         facts.filter(F.col("payment_method").isNotNull())
         .groupBy("payment_method")
-        .agg(_money("total_amount").alias("revenue"), F.count(_ONE).alias("transactions"))
+        .agg(_money("total_amount").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
         .orderBy(F.col("revenue").asc_nulls_first(), "payment_method")
     )
 
@@ -352,7 +351,7 @@ def size_distribution(facts: DataFrame) -> DataFrame:
     """Transactions per size band, Small to Very Large; an empty band has NULL."""
     spark = facts.sparkSession
     g = facts.groupBy(transaction_size(F.col("total_amount")).alias("transaction_size")).agg(
-        F.count(_ONE).alias("transactions")
+        F.count(F.lit(1)).alias("transactions")
     )
     return size_labels(spark).join(g, "transaction_size", "left").select(
         "transaction_size", "size_order", "transactions"
@@ -377,7 +376,7 @@ def _discount_bins(facts: DataFrame) -> DataFrame:
 def discount_distribution(facts: DataFrame) -> DataFrame:
     """Transactions per discount bin in bin order; an empty bin has 0."""
     spark = facts.sparkSession
-    g = _discount_bins(facts).groupBy("bin_order").agg(F.count(_ONE).alias("transactions"))
+    g = _discount_bins(facts).groupBy("bin_order").agg(F.count(F.lit(1)).alias("transactions"))
     return (
         discount_labels(spark)
         .join(g, "bin_order", "left")
@@ -405,7 +404,7 @@ def discount_impact(facts: DataFrame) -> DataFrame:
     g = _discount_bins(with_margin).groupBy("bin_order").agg(
         as_double_ratio(F.sum("_m"), F.count("_m")).alias("avg_margin"),
         _money("total_amount").alias("revenue"),
-        F.count(_ONE).alias("transactions"),
+        F.count(F.lit(1)).alias("transactions"),
     )
     overall = with_margin.agg(as_double_ratio(F.sum("_m"), F.count("_m")).alias("overall_avg_margin"))
     return (
@@ -465,7 +464,7 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int, count_na
         .otherwise(guess)
     )
     idx = F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)) + 1
-    counts = present.crossJoin(F.broadcast(rng)).groupBy(idx.cast("int").alias("bin")).agg(F.count(_ONE).alias(count_name))
+    counts = present.crossJoin(F.broadcast(rng)).groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
     labels = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))
     return (
         labels.join(counts, "bin", "left")

@@ -24,7 +24,6 @@ from tillwise.operators.quantiles import exact_quantiles, values_at_ranks
 from tillwise.sources.schemas import TOTAL
 from tillwise.sources.workspace import checkpointed
 
-_ONE = F.lit(1)
 QUARTILE_NAMES = ["q1", "q2", "q3"]
 
 # Months in the sale span; the cohort matrix has one period column per month.
@@ -36,7 +35,7 @@ def rfm_metrics(facts: DataFrame) -> DataFrame:
     analysis = facts.agg(F.date_add(F.max("transaction_date"), 1).alias("_analysis_date"))
     per_customer = facts.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("transaction_date").alias("_last"),
-        F.count(_ONE).alias("frequency"),
+        F.count(F.lit(1)).alias("frequency"),
         F.sum("total_amount").cast(TOTAL).alias("monetary"),
     )
     return per_customer.crossJoin(F.broadcast(analysis)).select(
@@ -70,12 +69,12 @@ def frequency_boundaries(rfm: DataFrame) -> DataFrame:
     With n buyers ranked 1..n by frequency then customer_id, boundary k is the
     buyer at rank ``floor(k (n - 1) / 4) + 1``. Columns ``f1, c1, f2, c2, f3, c3``.
     """
-    n = rfm.agg(F.count(_ONE).alias("_n"))
+    n = rfm.agg(F.count(F.lit(1)).alias("_n"))
     targets = n.select(F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("_k"), "_n").withColumn(
         "rank", F.floor(F.col("_k") * (F.col("_n") - 1) / 4).cast("long")
     )
     freq_at = values_at_ranks(rfm, "frequency", targets.select("rank")).withColumnRenamed("value", "_f")
-    freq_counts = rfm.groupBy("frequency").agg(F.count(_ONE).alias("_cnt"))
+    freq_counts = rfm.groupBy("frequency").agg(F.count(F.lit(1)).alias("_cnt"))
     below = (
         F.broadcast(freq_at)
         .join(freq_counts, freq_counts["frequency"] < freq_at["_f"], "left")
@@ -152,7 +151,7 @@ def rfm_distribution(scores: DataFrame, n: int = 10) -> DataFrame:
     return (
         scores.filter(F.col("rfm_score").isNotNull())
         .groupBy("rfm_score")
-        .agg(F.count(_ONE).alias("customers"))
+        .agg(F.count(F.lit(1)).alias("customers"))
         .orderBy(F.col("customers").desc(), F.col("rfm_score").asc())
         .limit(n)
     )
@@ -171,7 +170,7 @@ def cohort_counts(facts: DataFrame) -> DataFrame:
     with_cohort = months.withColumn("cohort", F.min("order_month").over(Window.partitionBy("customer_id")))
     return (
         with_cohort.groupBy("cohort", "order_month")
-        .agg(F.count(_ONE).alias("buyers"))
+        .agg(F.count(F.lit(1)).alias("buyers"))
         .select(
             "cohort",
             "order_month",
@@ -234,10 +233,10 @@ def basket_stats(facts: DataFrame) -> DataFrame:
     sizes = (
         facts.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
         .groupBy("customer_id", "transaction_date")
-        .agg(F.count(_ONE).alias("_size"))
+        .agg(F.count(F.lit(1)).alias("_size"))
     )
     return sizes.agg(
-        F.count(_ONE).alias("baskets"),
+        F.count(F.lit(1)).alias("baskets"),
         F.avg(F.col("_size").cast("double")).alias("avg_basket_size"),
         F.count_if(F.col("_size") > 1).alias("multi_item_baskets"),
     )

@@ -20,14 +20,13 @@ from tillwise.operators.cleaning import CLEAN_FACTS_SQL, CUSTOMERS_ONCE_SQL, cus
 from tillwise.operators.features import PRODUCT_MARGIN_SQL, product_margin_expr
 from tillwise.sources.schemas import TOTAL
 
-_ONE = F.lit(1)
 
 
 def customer_rollup(facts: DataFrame) -> DataFrame:
     """Per customer_id with fact rows: lifetime_value, transaction_count, customer_tenure_days."""
     return facts.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum("total_amount").cast(TOTAL).alias("lifetime_value"),
-        F.count(_ONE).alias("transaction_count"),
+        F.count(F.lit(1)).alias("transaction_count"),
         F.datediff(F.max("transaction_date"), F.min("transaction_date")).alias("customer_tenure_days"),
     )
 
@@ -57,7 +56,7 @@ def product_features(facts: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("quantity").cast("long").alias("total_units_sold"),
         F.sum("total_amount").cast(TOTAL).alias("total_revenue"),
         F.sum("profit").cast(TOTAL).alias("total_profit"),
-        F.count(_ONE).alias("num_sales"),
+        F.count(F.lit(1)).alias("num_sales"),
     )
     out = products.join(per_product, "product_id", "left")
     return out.withColumns(
@@ -89,7 +88,7 @@ def store_features(facts: DataFrame, stores: DataFrame) -> DataFrame:
     per_pair = facts.filter(F.col("store_id").isNotNull()).groupBy("store_id", "customer_id").agg(
         F.sum("total_amount").cast(TOTAL).alias("_amount"),
         F.sum("profit").cast(TOTAL).alias("_profit"),
-        F.count(_ONE).alias("_rows"),
+        F.count(F.lit(1)).alias("_rows"),
     )
     per_store = per_pair.groupBy("store_id").agg(
         F.sum("_amount").cast(TOTAL).alias("total_revenue"),

@@ -16,7 +16,6 @@ from pyspark.sql.observation import Observation
 from tillwise.operators.cleaning import CLEAN_FACTS_SQL, first_arrival, fill_discounts, parse_dates
 from tillwise.operators.quantiles import distinct_counts, quantiles_of_counts
 
-_ONE = F.lit(1)
 
 # Columns every sale line needs, checked for nulls on the raw rows.
 CRITICAL_COLUMNS = ["transaction_id", "transaction_date", "product_id", "store_id", "customer_id", "total_amount"]
@@ -44,9 +43,9 @@ def duplicate_rows(df: DataFrame, identity: Sequence[str] | None = None) -> Data
     column instead of the whole row. Grouping compares NULLs as equal.
     """
     cols = list(identity or df.columns)
-    groups = df.groupBy(*cols).agg(F.count(_ONE).alias("_n"))
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
-        F.sum("_n").cast("long").alias("row_count"), (F.sum("_n") - F.count(_ONE)).cast("long").alias("duplicate_rows")
+        F.sum("_n").cast("long").alias("row_count"), (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("duplicate_rows")
     ).select(F.coalesce("row_count", F.lit(0).cast("long")).alias("row_count"), F.coalesce("duplicate_rows", F.lit(0).cast("long")).alias("duplicate_rows"))
 
 
@@ -109,8 +108,8 @@ def dedupe_first(tx: DataFrame, key: str = "transaction_id", order_by: str = "in
     the result is computed; ``removed = input_rows - kept_rows``.
     """
     obs_in, obs_out = Observation("dedupe_input"), Observation("dedupe_kept")
-    counted = tx.observe(obs_in, F.count(_ONE).alias("input_rows"))
-    kept = first_arrival(counted, key, order_by).observe(obs_out, F.count(_ONE).alias("kept_rows"))
+    counted = tx.observe(obs_in, F.count(F.lit(1)).alias("input_rows"))
+    kept = first_arrival(counted, key, order_by).observe(obs_out, F.count(F.lit(1)).alias("kept_rows"))
     return kept, RemovedRows(obs_in, obs_out)
 
 
@@ -222,7 +221,7 @@ def quality_report(
         )
     tx = raw[fact_table]
     kept = parse_dates(fill_discounts(first_arrival(tx)), ["transaction_date"])
-    removed = tx.agg(F.count(_ONE).alias("a")).crossJoin(kept.agg(F.count(_ONE).alias("b")))
+    removed = tx.agg(F.count(F.lit(1)).alias("a")).crossJoin(kept.agg(F.count(F.lit(1)).alias("b")))
     parts.append(removed.select(F.lit(fact_table).alias("table_name"), F.lit("removed_duplicates").alias("check"), F.lit("*").alias("column_name"), (F.col("a") - F.col("b")).alias("value")))
     parts.append(
         negative_counts(kept).select(F.lit(fact_table).alias("table_name"), F.lit("negative_count").alias("check"), "column_name", F.col("negative_count").alias("value"))

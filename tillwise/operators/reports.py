@@ -29,7 +29,6 @@ from tillwise.functions.text import currency_text, percent_text
 from tillwise.operators.cleaning import CUSTOMERS_ONCE_SQL, WAREHOUSE_FACTS_SQL, customers_once, stores_parsed
 from tillwise.sources.schemas import FACT_COLUMNS, TOTAL
 
-_ONE = F.lit(1)
 
 
 def _sum_total(c: str) -> Column:
@@ -39,7 +38,7 @@ def _sum_total(c: str) -> Column:
 def _line_measures() -> list[Column]:
     """Per-key partial measures of fact rows, summed again after joins."""
     return [
-        F.count(_ONE).alias("_rows"),
+        F.count(F.lit(1)).alias("_rows"),
         F.sum("quantity").cast("long").alias("_units"),
         _sum_total("total_amount").alias("_amount"),
         F.count("total_amount").alias("_amount_n"),
@@ -489,7 +488,7 @@ def segment_lifetime_value(facts: DataFrame, customers: DataFrame) -> DataFrame:
     base = customers_once(customers).select("customer_id", "customer_segment")
     joined = per_customer.join(base, "customer_id")
     g = joined.groupBy("customer_segment").agg(
-        F.count(_ONE).alias("customers"),
+        F.count(F.lit(1)).alias("customers"),
         exact_mean(F.sum("total_spent"), F.count("total_spent")).alias("avg_lifetime_value"),
         round_ratio(F.sum("purchase_count"), F.count("purchase_count"), 2, 0, 0).alias("avg_purchases_per_customer"),
         F.round(F.avg(F.col("avg_transaction").cast("double")), 2).cast("decimal(22,2)").alias("avg_transaction_value"),
@@ -520,7 +519,7 @@ GROUP BY c.customer_segment ORDER BY avg_lifetime_value DESC NULLS FIRST
 
 def _period_report(facts: DataFrame, key: Column, name: str, with_profit: bool = True) -> DataFrame:
     aggs = [
-        F.count(_ONE).alias("transactions"),
+        F.count(F.lit(1)).alias("transactions"),
         F.sum("quantity").cast("long").alias("units_sold"),
         _sum_total("total_amount").alias("revenue"),
     ]
@@ -568,7 +567,7 @@ def daily_pattern(facts: DataFrame) -> DataFrame:
     return (
         facts.groupBy(padded_day_name(d).alias("day_of_week"), sunday_day_number(d).alias("day_number"))
         .agg(
-            F.count(_ONE).alias("transactions"),
+            F.count(F.lit(1)).alias("transactions"),
             F.sum("quantity").cast("long").alias("units_sold"),
             _sum_total("total_amount").alias("revenue"),
             exact_mean(F.sum("total_amount"), F.count("total_amount")).alias("avg_transaction"),
@@ -591,7 +590,7 @@ FROM fact GROUP BY 1, 2 ORDER BY 2 NULLS LAST
 def payment_distribution(facts: DataFrame) -> DataFrame:
     """Per payment method: transactions, revenue, mean sale, shares of transactions and revenue."""
     g = facts.groupBy("payment_method").agg(
-        F.count(_ONE).alias("transactions"),
+        F.count(F.lit(1)).alias("transactions"),
         _sum_total("total_amount").alias("revenue"),
         exact_mean(F.sum("total_amount"), F.count("total_amount")).alias("avg_transaction"),
     )

@@ -16,7 +16,6 @@ from tillwise.operators.features import margin_pct_expr
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.sources.schemas import TOTAL
 
-_ONE = F.lit(1)
 
 # Columns summarised by describe_sales, in output order.
 DESCRIBED_COLUMNS = ["quantity", "total_amount", "profit", "profit_margin_pct"]
@@ -160,7 +159,7 @@ def _per_key(facts: DataFrame, key: str) -> DataFrame:
         F.sum("total_amount").cast(TOTAL).alias("_amount"),
         F.count("total_amount").alias("_amount_n"),
         F.sum("profit").cast(TOTAL).alias("_profit"),
-        F.count(_ONE).alias("_rows"),
+        F.count(F.lit(1)).alias("_rows"),
     )
 
 
