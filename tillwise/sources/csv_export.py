@@ -2,7 +2,8 @@
 
 Each table goes to its own folder of CSV part files, one header line per
 file, columns in table order. Null is an empty field, decimals are written in
-plain notation and timestamps in ISO 8601 with microseconds. Quotes inside a
+plain notation and timestamps in ISO 8601 with microseconds; padding
+spaces are kept. Quotes inside a
 field are doubled, and fields holding commas, quotes or line breaks are
 quoted, so :func:`tillwise.sources.star.csv_reader` with the declared schema
 reads back the same rows.
@@ -28,6 +29,8 @@ def write_csv(df: DataFrame, path: str) -> int:
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
