@@ -26,7 +26,7 @@ from tillwise.functions.joins import broadcast_if_small
 from tillwise.functions.numeric import as_double_ratio, round_ratio, sql_round_ratio as R
 from tillwise.operators.cleaning import CLEAN_FACTS_SQL, CUSTOMERS_ONCE_SQL, customers_once
 from tillwise.operators.features import margin_pct_expr, sql_discount_label, sql_discount_order
-from tillwise.operators.quantiles import exact_quantiles
+from tillwise.operators.quantiles import distinct_counts, quantiles_of_counts
 from tillwise.operators.summaries import segment_buyers
 from tillwise.sources.schemas import TOTAL
 
@@ -443,40 +443,39 @@ FROM l LEFT JOIN g ON l.bin_order = g.b, o ORDER BY l.bin_order
 # Histograms
 
 
-def equal_width_histogram(values: DataFrame, value_col: str, bins: int, count_name: str) -> DataFrame:
-    """Equal-width histogram of the non-null values: ``bin`` 1..bins, ``bin_start``, ``bin_end``, count.
+def histogram_of_counts(counted: DataFrame, value_col: str, bins: int, count_name: str) -> DataFrame:
+    """Equal-width histogram from distinct values and their multiplicity ``_n``.
 
-    Bins are left-closed, the last bin also holds the maximum, empty bins are
-    kept with 0, and a constant column is widened to [v - 0.5, v + 0.5].
+    ``bin`` 1..bins, ``bin_start``, ``bin_end`` and the count. Bins are
+    left-closed, the last bin also holds the maximum, empty bins are kept with
+    0, and a constant column is widened to [v - 0.5, v + 0.5]. Works on the
+    distinct-value table, so no pass over the rows is needed.
     """
-    spark = values.sparkSession
+    spark = counted.sparkSession
     v = F.col(value_col).cast("double")
-    present = values.select(v.alias("_v")).filter(F.col("_v").isNotNull())
-    rng = present.agg(F.min("_v").alias("_min"), F.max("_v").alias("_max")).select(
+    rng = counted.agg(F.min(v).alias("_min"), F.max(v).alias("_max")).select(
         F.when(F.col("_max") > F.col("_min"), F.col("_min")).otherwise(F.col("_min") - 0.5).alias("_lo"),
         F.when(F.col("_max") > F.col("_min"), F.col("_max")).otherwise(F.col("_max") + 0.5).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     lo, w = F.col("_lo"), F.col("_w")
-    guess = F.floor((F.col("_v") - lo) / w)
-    fixed = (
-        F.when(F.col("_v") < lo + guess * w, guess - 1)
-        .when(F.col("_v") >= lo + (guess + 1) * w, guess + 1)
-        .otherwise(guess)
-    )
+    guess = F.floor((v - lo) / w)
+    fixed = F.when(v < lo + guess * w, guess - 1).when(v >= lo + (guess + 1) * w, guess + 1).otherwise(guess)
     idx = F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)) + 1
-    counts = present.crossJoin(F.broadcast(rng)).groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
+    counts = counted.crossJoin(F.broadcast(rng)).groupBy(idx.cast("int").alias("bin")).agg(F.sum("_n").cast("long").alias(count_name))
     labels = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))
-    return (
-        labels.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (lo + (F.col("bin") - 1) * w).alias("bin_start"),
-            (lo + F.col("bin") * w).alias("bin_end"),
-            F.coalesce(F.col(count_name), F.lit(0).cast("long")).alias(count_name),
-        )
+    return labels.join(counts, "bin", "left").select(
+        "bin",
+        (lo + (F.col("bin") - 1) * w).alias("bin_start"),
+        (lo + F.col("bin") * w).alias("bin_end"),
+        F.coalesce(F.col(count_name), F.lit(0).cast("long")).alias(count_name),
     )
 
 
+def equal_width_histogram(values: DataFrame, value_col: str, bins: int, count_name: str) -> DataFrame:
+    """Equal-width histogram of the non-null values of ``value_col`` (see :func:`histogram_of_counts`)."""
+    return histogram_of_counts(distinct_counts(values, value_col), value_col, bins, count_name)
+
+
 def _sql_histogram(values_sql: str, bins: int, count_name: str, extra_sql: str, extra_name: str) -> str:
     return f"""
 vals AS ({values_sql}),
@@ -509,9 +508,9 @@ def customer_lifetime_values(facts: DataFrame, customers: DataFrame) -> DataFram
 
 def ltv_histogram(facts: DataFrame, customers: DataFrame, bins: int = LTV_BINS) -> DataFrame:
     """Equal-width histogram of customer lifetime value with the median on every row."""
-    ltv = customer_lifetime_values(facts, customers)
-    hist = equal_width_histogram(ltv, "lifetime_value", bins, "customers")
-    median = exact_quantiles(ltv, "lifetime_value", [0.5], ["median_ltv"])
+    counted = distinct_counts(customer_lifetime_values(facts, customers), "lifetime_value")
+    hist = histogram_of_counts(counted, "lifetime_value", bins, "customers")
+    median = quantiles_of_counts(counted, "lifetime_value", [0.5], ["median_ltv"])
     return hist.crossJoin(F.broadcast(median)).orderBy("bin")
 
 
@@ -526,9 +525,9 @@ WITH {CLEAN_FACTS_SQL}, {CUSTOMERS_ONCE_SQL},
 
 def margin_histogram(facts: DataFrame, bins: int = MARGIN_BINS) -> DataFrame:
     """Equal-width histogram of row margin percent with the mean margin on every row."""
-    margins = facts.select(margin_pct_expr().alias("m")).filter(F.col("m").isNotNull())
-    hist = equal_width_histogram(margins, "m", bins, "transactions")
-    mean = margins.agg(as_double_ratio(F.sum("m"), F.count("m")).alias("mean_margin"))
+    counted = distinct_counts(facts.select(margin_pct_expr().alias("m")), "m")
+    hist = histogram_of_counts(counted, "m", bins, "transactions")
+    mean = counted.agg(as_double_ratio(F.sum(F.col("m") * F.col("_n")), F.sum("_n")).alias("mean_margin"))
     return hist.crossJoin(F.broadcast(mean)).orderBy("bin")
 
 

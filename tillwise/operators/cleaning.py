@@ -4,10 +4,12 @@ Every downstream report works on *fact rows*: for each ``transaction_id`` the
 sale line that arrived first (lowest ``ingest_seq``). Re-deliveries are exact
 copies and corrections arrive later, so keeping the first arrival drops both.
 
-The de-duplication is a ``row_number() = 1`` filter over a window partitioned
-by the key. Spark turns that pattern into a window group limit, so each map
-task already keeps only its first row per key before the shuffle, and the
-shuffle carries only the columns the query goes on to use.
+The de-duplication keeps the rows with no earlier arrival of the same key: a
+running count over a window partitioned by the key and ordered by arrival.
+That is one shuffle of only the columns the query goes on to use, and one
+sort on the reduce side. (``row_number() = 1`` would make Spark add a
+map-side window group limit, i.e. a second full sort before the shuffle, to
+save the one or two percent of rows that are repeats.)
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ INGEST_COLUMNS = ["ingest_seq", "ingested_at", "source_file"]
 
 def first_arrival(df: DataFrame, key: str = "transaction_id", order_by: str = "ingest_seq") -> DataFrame:
     """Keep the row with the lowest ``order_by`` per ``key``; all columns unchanged."""
-    w = Window.partitionBy(key).orderBy(F.col(order_by).asc())
-    return df.withColumn("_arrival", F.row_number().over(w)).filter(F.col("_arrival") == 1).drop("_arrival")
+    earlier = Window.partitionBy(key).orderBy(F.col(order_by).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    arrivals = df.withColumn("_arrival", F.count(F.lit(1)).over(earlier))
+    return arrivals.filter(F.col("_arrival") == 1).drop("_arrival")
 
 
 def removed_rows(raw: DataFrame, kept: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillwise.functions.joins import broadcast_if_small
 from tillwise.functions.numeric import as_double_ratio, exact_mean, sql_round_ratio as R
 from tillwise.operators.cleaning import CLEAN_FACTS_SQL, CUSTOMERS_ONCE_SQL, customers_once
 from tillwise.operators.features import margin_pct_expr
-from tillwise.operators.quantiles import exact_quantiles
+from tillwise.operators.quantiles import distinct_counts, exact_quantiles, quantiles_of_counts
 from tillwise.sources.schemas import TOTAL
 
 
@@ -33,15 +33,24 @@ def _described_values(facts: DataFrame) -> DataFrame:
     return wide.unpivot([], DESCRIBED_COLUMNS, "column_name", "value").filter(F.col("value").isNotNull())
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    v = F.col("value")
-    return values.groupBy("column_name").agg(
-        F.count(v).alias("count"),
-        as_double_ratio(F.sum(v), F.count(v)).alias("mean"),
-        F.stddev_samp(v.cast("double")).alias("std"),
+def _moments(counted: DataFrame) -> DataFrame:
+    """Count, mean, sample std, min and max per column from distinct values and multiplicities.
+
+    The mean is exact (decimal sums); the standard deviation is the two-pass
+    form over the small distinct-value table, sum(n (v - mean)^2) / (N - 1).
+    """
+    v, n = F.col("value"), F.col("_n")
+    first = counted.groupBy("column_name").agg(
+        F.sum(n).cast("long").alias("count"),
+        as_double_ratio(F.sum(v * n), F.sum(n)).alias("mean"),
         F.min(v).cast("double").alias("min"),
         F.max(v).cast("double").alias("max"),
     )
+    spread = counted.join(F.broadcast(first.select("column_name", "mean", "count")), "column_name").groupBy("column_name").agg(
+        F.sum(n * (v.cast("double") - F.col("mean")) ** 2).alias("_ss"), F.max("count").alias("_c")
+    )
+    std = spread.select("column_name", F.sqrt(F.when(F.col("_c") > 1, F.col("_ss") / (F.col("_c") - 1))).alias("std"))
+    return first.join(std, "column_name")
 
 
 def _ordered(df: DataFrame) -> DataFrame:
@@ -52,9 +61,9 @@ def _ordered(df: DataFrame) -> DataFrame:
 
 def describe_sales(facts: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of four sale-line columns."""
-    values = _described_values(facts)
-    quartiles = exact_quantiles(values, "value", QUARTILES, QUARTILE_NAMES, ["column_name"])
-    return _ordered(_moments(values).join(quartiles, "column_name", "left"))
+    counted = distinct_counts(_described_values(facts), "value", ["column_name"])
+    quartiles = quantiles_of_counts(counted, "value", QUARTILES, QUARTILE_NAMES, ["column_name"])
+    return _ordered(_moments(counted).join(quartiles, "column_name", "left"))
 
 
 def _sql_describe(quantile_fn: str) -> str:
@@ -82,13 +91,14 @@ def describe_sales_approx(facts: DataFrame, accuracy: int = 10_000) -> DataFrame
     std stay exact. Each quartile is a value of the column.
     """
     values = _described_values(facts)
+    counted = distinct_counts(values, "value", ["column_name"])
     approx = values.groupBy("column_name").agg(
         F.percentile_approx("value", QUARTILES, accuracy).alias("_q")
     )
     quartiles = approx.select(
         "column_name", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(QUARTILE_NAMES)]
     )
-    return _ordered(_moments(values).join(quartiles, "column_name", "left"))
+    return _ordered(_moments(counted).join(quartiles, "column_name", "left"))
 
 
 def revenue_summary(facts: DataFrame) -> DataFrame:
