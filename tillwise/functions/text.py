@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import round_ratio
@@ -25,3 +25,15 @@ def currency_text(amount: Column, scale: int = 2) -> Column:
 def percent_text(value: Column) -> Column:
     """Plain decimal text followed by '%', e.g. '31.07%' or '-2.50%'."""
     return F.concat(value.cast("string"), F.lit("%"))
+
+
+def format_report(df: DataFrame, money: list[str] = (), percent: list[str] = ()) -> DataFrame:
+    """Render the named columns of a report as text, after it has been sorted.
+
+    ``money`` columns become currency text ('$1,234.50'); ``percent`` columns
+    become plain decimals followed by '%'. Sort before formatting: text does
+    not order like the numbers it shows.
+    """
+    cols = {c: currency_text(F.col(c)) for c in money}
+    cols.update({c: percent_text(F.col(c)) for c in percent})
+    return df.withColumns(cols) if cols else df

@@ -537,3 +537,9 @@ WITH {CLEAN_FACTS_SQL},
     f"SELECT CAST({_MARGIN_SQL} AS DOUBLE) AS v FROM fact WHERE {_MARGIN_SQL} IS NOT NULL",
     MARGIN_BINS, "transactions", "SELECT avg(v) AS mean_margin FROM vals", "mean_margin")}
 """
+
+
+def region_category_grid(matrix: DataFrame) -> DataFrame:
+    """The region by category grid view of :func:`region_category_matrix`: one row per region,
+    one column per category (categories come from the matrix, a bounded set)."""
+    return matrix.groupBy("region").pivot("category").agg(F.first("revenue")).orderBy("region")
