@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_folder
@@ -42,7 +45,7 @@ def test_warehouse_reload_inserts_nothing(spark, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == first_rows
 
 
-def test_curated_tables_keep_row_counts_and_overwrite(spark, tmp_path):
+def test_curated_tables_keep_row_counts_and_never_append(spark, tmp_path):
     star = read_star(spark, data_folder("sf0.001"))
     out = str(tmp_path / "curated")
     counts = {r.table_name: r.record_count for r in curate_tables(spark, star, out).collect()}
@@ -50,17 +53,30 @@ def test_curated_tables_keep_row_counts_and_overwrite(spark, tmp_path):
     assert counts["transactions_cleaned"] == ids == counts["master_dataset"]
     assert counts["customers_cleaned"] == star.customers.select("customer_id").distinct().count()
     assert counts["products_cleaned"] == star.products.count()
-    again = {r.table_name: r.record_count for r in curate_tables(spark, star, out).collect()}
+    rerun = str(tmp_path / "curated-rerun")
+    again = {r.table_name: r.record_count for r in curate_tables(spark, star, rerun).collect()}
     assert again == counts
+    with pytest.raises(Exception):
+        curate_tables(spark, star, out)
+    assert {r.table_name: r.record_count for r in _recount(spark, out)} == counts
     clean = read_curated(spark, out)["transactions_cleaned"]
     revenue = clean.agg(F.sum("total_amount")).first()[0]
     master_revenue = read_curated(spark, out)["master_dataset"].agg(F.sum("total_amount")).first()[0]
     assert revenue == master_revenue
 
 
+def _recount(spark, out):
+    return [
+        type("Row", (), {"table_name": name, "record_count": df.count()})
+        for name, df in read_curated(spark, out).items()
+    ]
+
+
 def _slices(spark, landing, rows_by_slice):
     for i, rows in enumerate(rows_by_slice):
-        sales_frame(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{landing}/slice-{i:03d}")
+        path = f"{landing}/slice-{i:03d}"
+        if not os.path.exists(path):
+            sales_frame(spark, rows).coalesce(1).write.parquet(path)
 
 
 def test_stream_keeps_first_arrival_across_restarts(spark, tmp_path):
@@ -80,7 +96,7 @@ def test_stream_keeps_first_arrival_across_restarts(spark, tmp_path):
     assert trend["2023-01-01"] == (1, 1)
 
 
-def test_replayed_batch_rewrites_the_same_rows(spark, tmp_path):
+def test_replayed_batch_changes_nothing(spark, tmp_path):
     store = str(tmp_path / "store")
     sink = fact_stream.FirstArrivalSink(f"{store}/fact_sales", f"{store}/monthly_deltas")
     b0 = sales_frame(spark, [sale(10, ingest_seq=1), sale(11, ingest_seq=2)])

@@ -3,7 +3,9 @@
 ``transactions_cleaned`` is written first (partitioned by sale year) and read
 back for everything else, so the de-duplication shuffle over the raw sale
 lines runs once and the later tables start from stored, already-clean rows.
-Every write replaces its table; a rerun never appends.
+Each run writes a complete new set of tables into a folder of its own (the
+write fails rather than touching tables already there), so a rerun replaces
+the current set and never appends to an earlier one.
 """
 
 from __future__ import annotations
@@ -56,12 +58,12 @@ def read_curated(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
 def curate_tables(spark: SparkSession, raw: Star, out_dir: str) -> DataFrame:
     """Write the five curated tables under ``out_dir``; returns table_name, record_count."""
     paths = curated_paths(out_dir)
-    transactions_cleaned(raw.transactions).write.mode("overwrite").partitionBy("year").parquet(paths["transactions_cleaned"])
+    transactions_cleaned(raw.transactions).write.mode("errorifexists").partitionBy("year").parquet(paths["transactions_cleaned"])
     clean = spark.read.parquet(paths["transactions_cleaned"])
-    customer_features(clean, raw.customers).write.mode("overwrite").parquet(paths["customers_cleaned"])
-    product_features(clean, raw.products).write.mode("overwrite").parquet(paths["products_cleaned"])
-    store_features(clean, raw.stores).write.mode("overwrite").parquet(paths["stores_cleaned"])
-    master_dataset(clean, raw.products, raw.stores, raw.customers).write.mode("overwrite").parquet(paths["master_dataset"])
+    customer_features(clean, raw.customers).write.mode("errorifexists").parquet(paths["customers_cleaned"])
+    product_features(clean, raw.products).write.mode("errorifexists").parquet(paths["products_cleaned"])
+    store_features(clean, raw.stores).write.mode("errorifexists").parquet(paths["stores_cleaned"])
+    master_dataset(clean, raw.products, raw.stores, raw.customers).write.mode("errorifexists").parquet(paths["master_dataset"])
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("record_count")).select(F.lit(name).alias("table_name"), "record_count")
         for name, path in paths.items()

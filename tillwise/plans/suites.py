@@ -79,11 +79,11 @@ def chart_panels(curated: dict[str, DataFrame]) -> dict[str, Callable[[], DataFr
 
 
 def store_results(spark: SparkSession, results: dict[str, Callable[[], DataFrame]], out_dir: str) -> DataFrame:
-    """Write each result to ``out_dir/<name>`` (replacing it); returns table_name, record_count."""
+    """Write each result to a new table ``out_dir/<name>``; returns table_name, record_count."""
     counts = []
     for name, build in results.items():
         path = f"{out_dir}/{name}"
-        build().coalesce(1).write.mode("overwrite").parquet(path)
+        build().coalesce(1).write.mode("errorifexists").parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("record_count")).select(F.lit(name).alias("table_name"), "record_count"))
     out = counts[0]
     for c in counts[1:]:

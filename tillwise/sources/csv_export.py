@@ -21,11 +21,11 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as headered CSV files under ``path`` (replacing it); returns rows written."""
+    """Write ``df`` as headered CSV files into the new folder ``path``; returns rows written."""
     obs = Observation(f"csv_{abs(hash(path))}")
     (
         df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")

@@ -31,14 +31,18 @@ def work_root(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the checkpoint directory, with its lineage cut.
+    """``df`` computed once and stored as a table in the checkpoint directory, lineage cut.
 
     Used where a multi-pass step reads the same intermediate several times:
     later passes read the stored rows instead of recomputing (and re-planning)
     everything upstream, and a lost executor costs a re-read, not a recompute.
+    Writing a parquet table is a single job (an eager RDD checkpoint computes
+    its input twice) and gives later stages real file sizes to plan with.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
