@@ -29,6 +29,7 @@ from tillwise.operators.features import margin_pct_expr, sql_discount_label, sql
 from tillwise.operators.quantiles import distinct_counts, quantiles_of_counts
 from tillwise.operators.summaries import segment_buyers
 from tillwise.sources.schemas import TOTAL
+from tillwise.sources.workspace import checkpointed
 
 
 # Target margin drawn on the category margin chart, in percent.
@@ -280,7 +281,7 @@ def region_category_matrix(facts: DataFrame, products: DataFrame, stores: DataFr
         .join(regs, "store_id")
         .filter(F.col("region").isNotNull() & F.col("category").isNotNull())
     )
-    sums = pairs.groupBy("region", "category").agg(F.sum("_amount").cast(TOTAL).alias("revenue"))
+    sums = checkpointed(pairs.groupBy("region", "category").agg(F.sum("_amount").cast(TOTAL).alias("revenue")))
     grid = (
         sums.agg(F.collect_set("region").alias("_r"), F.collect_set("category").alias("_c"))
         .select(F.explode("_r").alias("region"), "_c")
@@ -398,18 +399,26 @@ FROM l LEFT JOIN g ON l.bin_order = g.b ORDER BY l.bin_order
 
 
 def discount_impact(facts: DataFrame) -> DataFrame:
-    """Per discount bin: mean margin percent, revenue and transactions, plus the overall mean margin."""
+    """Per discount bin: mean margin percent, revenue and transactions, plus the overall mean margin.
+
+    One pass: rows outside the bins form a NULL-bin group that counts toward
+    the overall mean and is dropped by the label join.
+    """
     spark = facts.sparkSession
-    with_margin = facts.withColumn("_m", margin_pct_expr())
-    g = _discount_bins(with_margin).groupBy("bin_order").agg(
-        as_double_ratio(F.sum("_m"), F.count("_m")).alias("avg_margin"),
-        _money("total_amount").alias("revenue"),
-        F.count(F.lit(1)).alias("transactions"),
+    with_margin = facts.withColumn("_m", margin_pct_expr()).withColumn("bin_order", discount_bin_order(F.col("discount_pct")))
+    g = checkpointed(
+        with_margin.groupBy("bin_order").agg(
+            F.sum("_m").alias("_msum"),
+            F.count("_m").alias("_mn"),
+            _money("total_amount").alias("revenue"),
+            F.count(F.lit(1)).alias("transactions"),
+        )
     )
-    overall = with_margin.agg(as_double_ratio(F.sum("_m"), F.count("_m")).alias("overall_avg_margin"))
+    overall = g.agg(as_double_ratio(F.sum("_msum"), F.sum("_mn")).alias("overall_avg_margin"))
+    per_bin = g.filter(F.col("bin_order").isNotNull()).withColumn("avg_margin", as_double_ratio(F.col("_msum"), F.col("_mn")))
     return (
         discount_labels(spark)
-        .join(g, "bin_order", "left")
+        .join(per_bin, "bin_order", "left")
         .crossJoin(F.broadcast(overall))
         .select(
             "discount_range",

@@ -31,14 +31,21 @@ COHORT_PERIODS = 36
 
 
 def rfm_metrics(facts: DataFrame) -> DataFrame:
-    """Per buyer: recency (days to the day after the latest sale), frequency (rows), monetary (sum)."""
-    analysis = facts.agg(F.date_add(F.max("transaction_date"), 1).alias("_analysis_date"))
-    per_customer = facts.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    """Per buyer: recency (days to the day after the latest sale), frequency (rows), monetary (sum).
+
+    One pass: rows are rolled up per customer_id with the NULL id kept as a
+    group, so the latest sale date of all rows (the analysis date) comes from
+    the same small table before that group is dropped.
+    """
+    per_customer = facts.groupBy("customer_id").agg(
         F.max("transaction_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total_amount").cast(TOTAL).alias("monetary"),
     )
-    return per_customer.crossJoin(F.broadcast(analysis)).select(
+    per_customer = checkpointed(per_customer)
+    analysis = per_customer.agg(F.date_add(F.max("_last"), 1).alias("_analysis_date"))
+    buyers = per_customer.filter(F.col("customer_id").isNotNull())
+    return buyers.crossJoin(F.broadcast(analysis)).select(
         "customer_id",
         F.datediff("_analysis_date", "_last").cast("int").alias("recency"),
         "frequency",
@@ -94,7 +101,7 @@ def frequency_boundaries(rfm: DataFrame) -> DataFrame:
 
 def rfm_scores(facts: DataFrame) -> DataFrame:
     """RFM metrics plus quartile scores and the three-digit code (digits r, f, m)."""
-    rfm = checkpointed(rfm_metrics(facts))
+    rfm = rfm_metrics(facts)
     long = rfm.select(
         F.lit("recency").alias("metric"), F.col("recency").cast("decimal(22,2)").alias("value")
     ).unionByName(rfm.select(F.lit("monetary").alias("metric"), F.col("monetary").alias("value")))

@@ -19,6 +19,7 @@ from tillwise.functions.numeric import as_double_ratio
 from tillwise.operators.cleaning import CLEAN_FACTS_SQL, CUSTOMERS_ONCE_SQL, customers_once, stores_parsed
 from tillwise.operators.features import PRODUCT_MARGIN_SQL, product_margin_expr
 from tillwise.sources.schemas import TOTAL
+from tillwise.sources.workspace import checkpointed
 
 
 
@@ -144,7 +145,7 @@ def master_dataset(facts: DataFrame, products: DataFrame, stores: DataFrame, cus
         )
     )
     store_attrs = broadcast_if_small(stores.select("store_id", "store_name", "region", "city"))
-    rollup = customer_rollup(facts)
+    rollup = checkpointed(customer_rollup(facts))
     profile = (
         customers_once(customers)
         .select("customer_id", "customer_segment")

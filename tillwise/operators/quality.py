@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
-from tillwise.operators.cleaning import CLEAN_FACTS_SQL, first_arrival, fill_discounts, parse_dates
+from tillwise.operators.cleaning import CLEAN_FACTS_SQL, first_arrival, fill_discounts
 from tillwise.operators.quantiles import distinct_counts, quantiles_of_counts
+from tillwise.sources.workspace import checkpointed
 
 
 # Columns every sale line needs, checked for nulls on the raw rows.
@@ -169,8 +170,13 @@ def _fences(counted: DataFrame, q: DataFrame, col: str, k: float) -> DataFrame:
 
 
 def iqr_outliers(facts: DataFrame, col: str = "total_amount", k: float = IQR_K) -> DataFrame:
-    """Rows strictly outside the exact IQR fences, with the fences and the outlier count."""
-    return _outliers(facts, iqr_fences(facts, col, k), col)
+    """Rows strictly outside the exact IQR fences, with the fences and the outlier count.
+
+    The two columns used are stored once, so the quartile pass and the row
+    pass read them instead of deriving the fact rows twice.
+    """
+    rows = checkpointed(facts.select("transaction_id", col))
+    return _outliers(rows, iqr_fences(rows, col, k), col)
 
 
 def iqr_outliers_approx(facts: DataFrame, col: str = "total_amount", k: float = IQR_K, accuracy: int = 10_000) -> DataFrame:
@@ -180,10 +186,11 @@ def iqr_outliers_approx(facts: DataFrame, col: str = "total_amount", k: float =
     values of the column, and rows are classified exactly against the fences
     they produce.
     """
-    counted = distinct_counts(facts, col)
-    approx = facts.agg(F.percentile_approx(col, [0.25, 0.75], accuracy).alias("_q"))
+    rows = checkpointed(facts.select("transaction_id", col))
+    counted = distinct_counts(rows, col)
+    approx = rows.agg(F.percentile_approx(col, [0.25, 0.75], accuracy).alias("_q"))
     q = approx.select(F.col("_q")[0].cast("double").alias("_q1"), F.col("_q")[1].cast("double").alias("_q3"))
-    return _outliers(facts, _fences(counted, q, col, k), col)
+    return _outliers(rows, _fences(counted, q, col, k), col)
 
 
 IQR_OUTLIERS_SQL = f"""
@@ -220,8 +227,10 @@ def quality_report(
             )
         )
     tx = raw[fact_table]
-    kept = parse_dates(fill_discounts(first_arrival(tx)), ["transaction_date"])
-    removed = tx.agg(F.count(F.lit(1)).alias("a")).crossJoin(kept.agg(F.count(F.lit(1)).alias("b")))
+    kept = checkpointed(
+        fill_discounts(first_arrival(tx)).select("transaction_id", "quantity", "total_amount", "total_cost", "profit")
+    )
+    removed = tx.agg(F.count(F.lit(1)).alias("a")).crossJoin(F.broadcast(kept.agg(F.count(F.lit(1)).alias("b"))))
     parts.append(removed.select(F.lit(fact_table).alias("table_name"), F.lit("removed_duplicates").alias("check"), F.lit("*").alias("column_name"), (F.col("a") - F.col("b")).alias("value")))
     parts.append(
         negative_counts(kept).select(F.lit(fact_table).alias("table_name"), F.lit("negative_count").alias("check"), "column_name", F.col("negative_count").alias("value"))

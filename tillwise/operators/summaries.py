@@ -15,6 +15,7 @@ from tillwise.operators.cleaning import CLEAN_FACTS_SQL, CUSTOMERS_ONCE_SQL, cus
 from tillwise.operators.features import margin_pct_expr
 from tillwise.operators.quantiles import distinct_counts, exact_quantiles, quantiles_of_counts
 from tillwise.sources.schemas import TOTAL
+from tillwise.sources.workspace import checkpointed
 
 
 # Columns summarised by describe_sales, in output order.
@@ -102,13 +103,23 @@ def describe_sales_approx(facts: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def revenue_summary(facts: DataFrame) -> DataFrame:
-    """One row: revenue, profit, mean and median sale, and profit over revenue in percent."""
-    totals = facts.agg(
-        F.sum("total_amount").cast(TOTAL).alias("total_revenue"),
-        F.sum("profit").cast(TOTAL).alias("total_profit"),
-        as_double_ratio(F.sum("total_amount"), F.count("total_amount")).alias("avg_transaction"),
+    """One row: revenue, profit, mean and median sale, and profit over revenue in percent.
+
+    One pass: rows are grouped by amount (NULL amounts as a group) with their
+    count and profit; totals and the median both come from that small table.
+    """
+    by_amount = checkpointed(
+        facts.groupBy("total_amount").agg(F.count(F.lit(1)).alias("_n"), F.sum("profit").alias("_profit"))
+    )
+    amounts = by_amount.filter(F.col("total_amount").isNotNull())
+    totals = by_amount.agg(
+        F.sum(F.col("total_amount") * F.col("_n")).cast(TOTAL).alias("total_revenue"),
+        F.sum("_profit").cast(TOTAL).alias("total_profit"),
+        as_double_ratio(F.sum(F.col("total_amount") * F.col("_n")), F.sum(F.when(F.col("total_amount").isNotNull(), F.col("_n")))).alias(
+            "avg_transaction"
+        ),
     )
-    median = exact_quantiles(facts, "total_amount", [0.5], ["median_transaction"])
+    median = quantiles_of_counts(amounts.select("total_amount", "_n"), "total_amount", [0.5], ["median_transaction"])
     out = totals.crossJoin(F.broadcast(median))
     return out.select(
         "total_revenue",
