@@ -97,9 +97,14 @@ def test_exact_quantiles_interpolate(spark):
     assert (row.a, row.b, row.c) == (1.75, 2.5, 3.25)
 
 
-def test_exact_quantiles_match_numpy_on_skewed_values(spark):
+def test_exact_quantiles_match_numpy_on_skewed_values(spark, monkeypatch):
     import numpy as np
 
+    from tillwise.operators import quantiles
+
+    # Force the bucketed search: an outlier stretches the range so most values share a bucket.
+    monkeypatch.setattr(quantiles, "SMALL_TABLE_ROWS", 0)
+
     rng = np.random.default_rng(7)
     values = np.round(np.concatenate([rng.exponential(20, 3000), [250000.0, -90.0]]), 2)
     df = spark.createDataFrame([(float(v),) for v in values], "v double").select(F.col("v").cast("decimal(12,2)").alias("v"))
@@ -203,3 +208,24 @@ def test_append_if_absent_keeps_stored_rows_and_first_new_row(spark, tmp_path):
     assert append_if_absent(spark, target, batch, "k", "seq") == 1
     assert append_if_absent(spark, target, batch, "k", "seq") == 0
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(1, "a"), (2, "c")]
+
+
+def test_large_table_paths_agree_with_small_paths(spark, monkeypatch):
+    """The bucketed rank search and the distributed boundary search give the small-path answers."""
+    from tillwise.operators import quantiles
+
+    freqs = [3, 1, 1, 2, 5, 1, 2, 2, 4, 1, 3, 7, 2]
+    rows, tid = [], 0
+    for c, f in enumerate(freqs):
+        for i in range(f):
+            tid += 1
+            rows.append(sale(tid, customer_id=700 + c, total_amount=10 * (c + 1) + i, transaction_date=f"2023-02-{1 + c:02d}"))
+    facts = cleaned_facts(sales_frame(spark, rows))
+    small = sorted(tuple(r) for r in customers.rfm_scores(facts).collect())
+    small_q = exact_quantiles(facts, "total_amount", [0.1, 0.5, 0.9], ["a", "b", "c"]).first()
+    monkeypatch.setattr(quantiles, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(customers, "SMALL_TABLE_ROWS", 0)
+    large = sorted(tuple(r) for r in customers.rfm_scores(facts).collect())
+    large_q = exact_quantiles(facts, "total_amount", [0.1, 0.5, 0.9], ["a", "b", "c"], buckets=3).first()
+    assert small == large
+    assert tuple(small_q) == tuple(large_q)

@@ -5,10 +5,11 @@ Scale notes:
 * Quartile edges for recency and monetary value are exact order statistics
   (:mod:`tillwise.operators.quantiles`), not a single-task ``percentile``.
 * The frequency score depends on each buyer's rank by (frequency,
-  customer_id). A global ``row_number`` would put every buyer in one task;
-  instead only the three boundary buyers (the buyers at ranks
-  ``floor(k (n - 1) / 4) + 1``, k = 1..3) are selected, and each buyer's score
-  is the number of boundaries it lies above - a one-row broadcast comparison.
+  customer_id). Only the three boundary buyers (ranks ``floor(k (n - 1) / 4)
+  + 1``, k = 1..3) are needed: each buyer's score is the number of boundaries
+  it lies above, a narrow comparison. Up to a checked number of buyers one
+  window ranks them; beyond it the boundaries are found by rank search, so no
+  task ever holds all buyers.
 * Cohorts reduce sale lines to distinct (customer, month) pairs before the
   per-customer window, so a window partition holds at most one row per month.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_start, months_between_starts
 from tillwise.operators.cleaning import CLEAN_FACTS_SQL
-from tillwise.operators.quantiles import exact_quantiles, values_at_ranks
+from tillwise.operators.quantiles import SMALL_TABLE_ROWS, exact_quantiles, values_at_ranks
 from tillwise.sources.schemas import TOTAL
 from tillwise.sources.workspace import checkpointed
 
@@ -70,61 +71,73 @@ def _count_below(value, edges: list) -> F.Column:
     return F.when(value.isNull(), F.lit(None)).otherwise(total).cast("int")
 
 
-def frequency_boundaries(rfm: DataFrame) -> DataFrame:
-    """One row: the (frequency, customer_id) keys of the buyers at the three quartile boundary ranks.
+def frequency_boundaries(rfm: DataFrame) -> list[tuple[int, int] | None]:
+    """The (frequency, customer_id) keys of the buyers at the three quartile boundary ranks.
 
     With n buyers ranked 1..n by frequency then customer_id, boundary k is the
-    buyer at rank ``floor(k (n - 1) / 4) + 1``. Columns ``f1, c1, f2, c2, f3, c3``.
+    buyer at rank ``floor(k (n - 1) / 4) + 1``. ``rfm`` should be a stored
+    table (it is read several times). Up to ``SMALL_TABLE_ROWS`` buyers are
+    ranked with one window; beyond that only the three boundary buyers are
+    selected: first their frequency by rank search, then their customer_id by
+    rank search within that frequency.
     """
-    n = rfm.agg(F.count(F.lit(1)).alias("_n"))
-    targets = n.select(F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("_k"), "_n").withColumn(
-        "rank", F.floor(F.col("_k") * (F.col("_n") - 1) / 4).cast("long")
-    )
-    freq_at = values_at_ranks(rfm, "frequency", targets.select("rank")).withColumnRenamed("value", "_f")
+    spark = rfm.sparkSession
+    n = rfm.count()
+    if n == 0:
+        return [None, None, None]
+    ranks = [k * (n - 1) // 4 for k in (1, 2, 3)]
+    if n <= SMALL_TABLE_ROWS:
+        order = Window.orderBy("frequency", "customer_id")
+        ranked = rfm.select("frequency", "customer_id", (F.row_number().over(order) - 1).alias("rank"))
+        found = {r["rank"]: (r["frequency"], r["customer_id"]) for r in ranked.filter(F.col("rank").isin(ranks)).collect()}
+        return [found[r] for r in ranks]
+    wanted = spark.createDataFrame([(r,) for r in sorted(set(ranks))], "rank long")
+    freq_at = {r["rank"]: r["value"] for r in values_at_ranks(rfm, "frequency", wanted).collect()}
     freq_counts = rfm.groupBy("frequency").agg(F.count(F.lit(1)).alias("_cnt"))
-    below = (
-        F.broadcast(freq_at)
-        .join(freq_counts, freq_counts["frequency"] < freq_at["_f"], "left")
-        .groupBy("rank", "_f")
-        .agg(F.coalesce(F.sum("_cnt"), F.lit(0)).alias("_below"))
+    below = {
+        f: int(freq_counts.filter(F.col("frequency") < f).agg(F.coalesce(F.sum("_cnt"), F.lit(0))).first()[0])
+        for f in set(freq_at.values())
+    }
+    within = spark.createDataFrame(
+        [(freq_at[r], r - below[freq_at[r]]) for r in sorted(set(ranks))], "frequency long, rank long"
     )
-    within = below.select(F.col("_f").alias("frequency"), (F.col("rank") - F.col("_below")).alias("rank"), F.col("rank").alias("_global"))
-    cid_at = values_at_ranks(rfm.select("frequency", "customer_id"), "customer_id", within.select("frequency", "rank"), ["frequency"])
-    keys = within.join(cid_at, ["frequency", "rank"]).select("_global", "frequency", F.col("value").alias("customer_id"))
-    per_k = targets.select("_k", F.col("rank").alias("_global")).join(keys, "_global")
-    cols = []
-    for k in (1, 2, 3):
-        cols.append(F.max(F.when(F.col("_k") == k, F.col("frequency"))).alias(f"f{k}"))
-        cols.append(F.max(F.when(F.col("_k") == k, F.col("customer_id"))).alias(f"c{k}"))
-    return per_k.agg(*cols)
+    cid_at = values_at_ranks(rfm.select("frequency", "customer_id"), "customer_id", within, ["frequency"]).collect()
+    by_key = {(r["frequency"], r["rank"]): r["value"] for r in cid_at}
+    return [(freq_at[r], by_key[(freq_at[r], r - below[freq_at[r]])]) for r in ranks]
 
 
 def rfm_scores(facts: DataFrame) -> DataFrame:
-    """RFM metrics plus quartile scores and the three-digit code (digits r, f, m)."""
+    """RFM metrics plus quartile scores and the three-digit code (digits r, f, m).
+
+    The six quartile edges and the three boundary buyers are computed on the
+    cluster and fetched as nine scalars; scoring is then a narrow projection
+    of the stored per-buyer table.
+    """
     rfm = rfm_metrics(facts)
     long = rfm.select(
         F.lit("recency").alias("metric"), F.col("recency").cast("decimal(22,2)").alias("value")
     ).unionByName(rfm.select(F.lit("monetary").alias("metric"), F.col("monetary").alias("value")))
     q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], QUARTILE_NAMES, ["metric"])
-    edges = q.agg(
-        *[F.max(F.when(F.col("metric") == m, F.col(n))).alias(f"{m[0]}_{n}") for m in ("recency", "monetary") for n in QUARTILE_NAMES]
-    )
+    edges = {row["metric"]: [row[n] for n in QUARTILE_NAMES] for row in q.collect()}
     bounds = frequency_boundaries(rfm)
-    scored = rfm.crossJoin(F.broadcast(edges)).crossJoin(F.broadcast(bounds))
     rec, mon = F.col("recency").cast("double"), F.col("monetary").cast("double")
-    above = None
-    for k in (1, 2, 3):
-        f_k, c_k = F.col(f"f{k}"), F.col(f"c{k}")
-        past = F.when((F.col("frequency") > f_k) | ((F.col("frequency") == f_k) & (F.col("customer_id") > c_k)), 1).otherwise(0)
-        above = past if above is None else above + past
-    scored = scored.select(
+    above = F.lit(0)
+    for key in bounds:
+        if key is None:
+            continue
+        f_k, c_k = key
+        past = (F.col("frequency") > f_k) | ((F.col("frequency") == f_k) & (F.col("customer_id") > c_k))
+        above = above + F.when(past, 1).otherwise(0)
+    r_edges = [F.lit(e) for e in edges.get("recency", [None] * 3)]
+    m_edges = [F.lit(e) for e in edges.get("monetary", [None] * 3)]
+    scored = rfm.select(
         "customer_id",
         "recency",
         "frequency",
         "monetary",
-        (F.lit(4) - _count_below(rec, [F.col(f"r_{n}") for n in QUARTILE_NAMES])).cast("int").alias("r_score"),
+        (F.lit(4) - _count_below(rec, r_edges)).cast("int").alias("r_score"),
         (F.lit(1) + above).cast("int").alias("f_score"),
-        (F.lit(1) + _count_below(mon, [F.col(f"m_{n}") for n in QUARTILE_NAMES])).cast("int").alias("m_score"),
+        (F.lit(1) + _count_below(mon, m_edges)).cast("int").alias("m_score"),
     )
     return scored.withColumn(
         "rfm_score", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))

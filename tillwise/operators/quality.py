@@ -146,11 +146,25 @@ NEGATIVE_COUNTS_SQL = f"WITH {CLEAN_FACTS_SQL} " + " UNION ALL ".join(
 
 
 def _outliers(facts: DataFrame, fences: DataFrame, col: str) -> DataFrame:
-    """Rows strictly outside one-row ``fences`` (which also carries ``outlier_count``)."""
+    """Rows strictly outside the fences of the one-row ``fences`` (which also carries ``outlier_count``).
+
+    The fences are fetched as scalars, so the row pass is a plain filter that
+    reaches the parquet scan of the stored rows.
+    """
+    f = fences.first()
+    if f is None or f["lower_fence"] is None:
+        lo = hi = None
+    else:
+        lo, hi = float(f["lower_fence"]), float(f["upper_fence"])
     v = F.col(col).cast("double")
-    rows = facts.select("transaction_id", col).filter(F.col(col).isNotNull()).crossJoin(F.broadcast(fences))
-    outside = rows.filter((v < F.col("lower_fence")) | (v > F.col("upper_fence")))
-    return outside.select("transaction_id", col, "lower_fence", "upper_fence", "outlier_count")
+    outside = facts.select("transaction_id", col).filter(F.col(col).isNotNull() & ((v < F.lit(lo)) | (v > F.lit(hi))))
+    return outside.select(
+        "transaction_id",
+        col,
+        F.lit(lo).cast("double").alias("lower_fence"),
+        F.lit(hi).cast("double").alias("upper_fence"),
+        F.lit(f["outlier_count"] if f is not None else 0).cast("long").alias("outlier_count"),
+    )
 
 
 def iqr_fences(facts: DataFrame, col: str = "total_amount", k: float = IQR_K) -> DataFrame:

@@ -4,7 +4,10 @@ Spark's ``percentile`` aggregate keeps every distinct value of a group in one
 buffer and finishes in a single task. Here the value at a given rank is found
 with ordinary distributed steps instead:
 
-1. count each distinct value (partial aggregation collapses repeats early);
+1. count each distinct value (partial aggregation collapses repeats early)
+   and store that table; when it has at most ``SMALL_TABLE_ROWS`` rows, a
+   running sum per group over it finds the ranks directly (steps 2-4 are for
+   larger tables);
 2. cut the value range of each group into ``buckets`` equal-width buckets and
    sum the counts per bucket - a table of at most ``buckets`` rows per group;
 3. a running sum over that small table gives each bucket's first rank, which
@@ -32,6 +35,10 @@ from tillwise.sources.workspace import checkpointed
 
 BUCKETS = 4096
 
+# Distinct-value tables up to this many rows are ranked with one running sum
+# per group (one task per group); larger ones use the bucketed search.
+SMALL_TABLE_ROWS = 1_000_000
+
 
 def _join_small(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join ``left`` to a small per-group table ``right`` (one-row when ungrouped)."""
@@ -46,22 +53,25 @@ def values_at_ranks(
     targets: DataFrame,
     group_cols: Sequence[str] = (),
     buckets: int = BUCKETS,
+    store: bool = True,
 ) -> DataFrame:
     """Value at each requested 0-based rank of the ascending non-null values.
 
     ``targets`` has ``group_cols`` and ``rank`` (few rows). ``values`` has
     ``group_cols`` and ``value_col``; repeats count. Returns ``group_cols``,
     ``rank`` and ``value`` for every target whose rank exists in its group.
+    ``store=False`` skips storing the distinct-value table, for inputs that
+    are themselves read from storage and cheap to read again.
     """
     g = list(group_cols)
     wanted = targets.select(*g, F.col("rank").cast("long").alias("rank")).distinct()
     present = values.select(*g, value_col).filter(F.col(value_col).isNotNull())
     if g:
         present = present.join(F.broadcast(wanted.select(*g).distinct()), g, "left_semi")
-    return _lookup_ranks(distinct_counts(present, value_col, g), value_col, wanted, g, buckets)
+    return _lookup_ranks(distinct_counts(present, value_col, g, store), value_col, wanted, g, buckets)
 
 
-def distinct_counts(values: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+def distinct_counts(values: DataFrame, value_col: str, group_cols: Sequence[str] = (), store: bool = True) -> DataFrame:
     """Distinct non-null values per group with their multiplicity ``_n``, stored once.
 
     This is the only pass over the raw values; every later pass of the rank
@@ -69,10 +79,27 @@ def distinct_counts(values: DataFrame, value_col: str, group_cols: Sequence[str]
     """
     g = list(group_cols)
     present = values.select(*g, value_col).filter(F.col(value_col).isNotNull())
-    return checkpointed(present.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n")))
+    counted = present.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    return checkpointed(counted) if store else counted
 
 
 def _lookup_ranks(counted: DataFrame, value_col: str, wanted: DataFrame, g: list[str], buckets: int) -> DataFrame:
+    if counted.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
+        return _lookup_ranks_small(counted, value_col, wanted, g)
+    return _lookup_ranks_bucketed(counted, value_col, wanted, g, buckets)
+
+
+def _lookup_ranks_small(counted: DataFrame, value_col: str, wanted: DataFrame, g: list[str]) -> DataFrame:
+    """Rank lookup over a distinct-value table of checked, bounded size: one running sum per group."""
+    running = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_upto", F.sum("_n").over(running))
+    hit = (F.col("rank") >= F.col("_upto") - F.col("_n")) & (F.col("rank") < F.col("_upto"))
+    joined = ranked.join(F.broadcast(wanted), g).filter(hit) if g else ranked.crossJoin(F.broadcast(wanted)).filter(hit)
+    return joined.select(*g, "rank", F.col(value_col).alias("value"))
+
+
+def _lookup_ranks_bucketed(counted: DataFrame, value_col: str, wanted: DataFrame, g: list[str], buckets: int) -> DataFrame:
+    """Rank lookup of any size: equal-width buckets, running offsets, then only target buckets sorted."""
     v = F.col(value_col)
     stats = counted.groupBy(*g).agg(F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi"))
     lo = F.col("_lo").cast("double")
@@ -106,14 +133,16 @@ def exact_quantiles(
     names: Sequence[str],
     group_cols: Sequence[str] = (),
     buckets: int = BUCKETS,
+    store: bool = True,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value_col`` per group.
 
     Returns ``group_cols`` plus one double column per name in ``names``
-    (groups without non-null values are absent).
+    (groups without non-null values are absent). ``store`` as in
+    :func:`values_at_ranks`.
     """
     g = list(group_cols)
-    return quantiles_of_counts(distinct_counts(df, value_col, g), value_col, probs, names, g, buckets)
+    return quantiles_of_counts(distinct_counts(df, value_col, g, store), value_col, probs, names, g, buckets)
 
 
 def quantiles_of_counts(
