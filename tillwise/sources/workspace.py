@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,14 +50,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+
+
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The parquet table at ``path``, or ``None`` when nothing is stored there yet."""
+    if not path_exists(spark, path):
+        return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        df = reader.parquet(path)
-        df.schema  # resolves the files
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    return reader.parquet(path)
