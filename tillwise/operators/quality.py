@@ -264,3 +264,36 @@ def quality_report(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "check", "column_name", F.col("value").cast("long").alias("value"))
+
+
+def quality_report_sql(schemas: Mapping[str, Sequence[str]], fact_table: str = "pos_transactions") -> str:
+    """Reference SQL of :func:`quality_report` for tables with the given columns."""
+    parts = []
+    for table, cols in schemas.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{table}' AS table_name, 'null_count' AS \"check\", '{c}' AS column_name, "
+                f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS value FROM {table}"
+            )
+        parts.append(
+            f"SELECT '{table}', 'duplicate_rows', '*', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) FROM {table}"
+        )
+    parts.append(f"SELECT '{fact_table}', 'removed_duplicates', '*', (SELECT count(*) FROM {fact_table}) - (SELECT count(*) FROM fact)")
+    for c in SIGNED_COLUMNS:
+        parts.append(f"SELECT '{fact_table}', 'negative_count', '{c}', count(*) FILTER (WHERE {c} < 0) FROM fact")
+    parts.append(
+        f"SELECT '{fact_table}', 'profit_mismatch', 'profit', "
+        "count(*) FILTER (WHERE abs(total_amount - total_cost - profit) > 0.01) FROM fact"
+    )
+    parts.append(
+        f"SELECT '{fact_table}', 'iqr_outliers', 'total_amount', count(*) FROM fact, q "
+        "WHERE CAST(total_amount AS DOUBLE) < q1 - 1.5 * (q3 - q1) OR CAST(total_amount AS DOUBLE) > q3 + 1.5 * (q3 - q1)"
+    )
+    body = "\nUNION ALL ".join(parts)
+    return f"""
+WITH {CLEAN_FACTS_SQL}, q AS (
+  SELECT quantile_cont(CAST(total_amount AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(total_amount AS DOUBLE), 0.75) AS q3
+  FROM fact)
+SELECT table_name, "check", column_name, CAST(value AS BIGINT) AS value FROM (
+{body}) r
+"""
