@@ -12,6 +12,7 @@ import decimal
 import math
 
 import numpy as np
+import pandas as pd
 
 
 def norm(v, digits: int = 6):
@@ -50,15 +51,8 @@ def norm(v, digits: int = 6):
         return norm(v.item(), digits)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(norm(x, digits) for x in v)
-    if v is getattr(__import__("pandas"), "NaT"):
+    if v is pd.NaT or v is pd.NA:
         return None
-    try:
-        import pandas as pd
-
-        if v is pd.NA:
-            return None
-    except ImportError:
-        pass
     return v
 
 
