@@ -229,3 +229,15 @@ def test_large_table_paths_agree_with_small_paths(spark, monkeypatch):
     large_q = exact_quantiles(facts, "total_amount", [0.1, 0.5, 0.9], ["a", "b", "c"], buckets=3).first()
     assert small == large
     assert tuple(small_q) == tuple(large_q)
+
+
+def test_row_ratio_matches_wide_ratio(spark):
+    from tillwise.functions.numeric import round_row_ratio
+
+    # Made-up amounts around rounding ties and signs.
+    pairs = [("0.01", "3.00"), ("-0.05", "0.08"), ("12.35", "-0.02"), ("9999999999.99", "0.01"), ("0.00", "0.00"), ("1.00", "8.00")]
+    df = spark.createDataFrame([(Decimal(a), Decimal(b)) for a, b in pairs], "p decimal(12,2), t decimal(12,2)")
+    wide = round_ratio(F.col("p") * 100, F.col("t"), 2, 2, 2)
+    narrow = round_row_ratio(F.col("p") * 100, F.col("t"), 2, 2, 2)
+    for w, n in df.select(wide, narrow).collect():
+        assert w == n

@@ -54,6 +54,38 @@ def round_ratio(
     return F.when(b == 0, F.lit(None)).otherwise(scaled.cast(T.DecimalType(precision, digits)))
 
 
+def round_row_ratio(
+    num: Column,
+    den: Column,
+    digits: int = 2,
+    num_scale: int = 2,
+    den_scale: int = 0,
+    precision: int = 22,
+) -> Column:
+    """:func:`round_ratio` for per-row values, in 64-bit integer arithmetic.
+
+    For operands whose unscaled values stay below about 10^14 after scaling,
+    such as ``decimal(12,2)`` sale amounts, percents of them and quantities:
+    the work is long arithmetic with an exact integral ``div`` instead of
+    38-digit decimals, which Spark evaluates on arbitrary-precision objects.
+    Integer overflow (only possible far outside that range) fails the job.
+    """
+    a = (num * F.lit(10**num_scale)).cast("long")
+    b = (den * F.lit(10**den_scale)).cast("long")
+    shift = den_scale - num_scale + digits
+    if shift > 0:
+        a = a * F.lit(10**shift)
+    elif shift < 0:
+        b = b * F.lit(10 ** (-shift))
+    top = F.abs(a) * 2 + F.abs(b)
+    quotient = F.call_function("div", top, F.abs(b) * 2)
+    signed = F.when((a < 0) != (b < 0), -quotient).otherwise(quotient)
+    scaled = signed.cast(T.DecimalType(18, 0))
+    if digits:
+        scaled = scaled / F.lit(10**digits)
+    return F.when(b == 0, F.lit(None)).otherwise(scaled.cast(T.DecimalType(precision, digits)))
+
+
 def exact_mean(total: Column, count: Column, digits: int = 2, scale: int = 2) -> Column:
     """Mean as ``total / count`` rounded half away from zero; NULL when count is 0."""
     return round_ratio(total, count, digits=digits, num_scale=scale, den_scale=0)

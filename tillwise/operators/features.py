@@ -15,7 +15,7 @@ from pyspark.sql.observation import Observation
 from tillwise.functions.bands import discount_bin_order, discount_range, margin_category, season, transaction_size
 from tillwise.functions.calendar import calendar_columns
 from tillwise.functions.joins import broadcast_if_small
-from tillwise.functions.numeric import round_ratio, sql_round_ratio as R
+from tillwise.functions.numeric import round_ratio, round_row_ratio, sql_round_ratio as R
 from tillwise.operators.cleaning import CLEAN_FACTS_SQL
 
 MONEY = "decimal(12,2)"
@@ -23,7 +23,7 @@ MONEY = "decimal(12,2)"
 
 def margin_pct_expr(profit: str = "profit", amount: str = "total_amount"):
     """round(100 * profit / amount, 2) half away from zero; NULL when amount is 0 or NULL."""
-    return round_ratio(F.col(profit) * F.lit(100), F.col(amount), 2, num_scale=2, den_scale=2)
+    return round_row_ratio(F.col(profit) * F.lit(100), F.col(amount), 2, num_scale=2, den_scale=2)
 
 
 def price_lines(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def sale_metrics(facts: DataFrame) -> DataFrame:
     return facts.select(
         "transaction_id",
         margin_pct_expr().alias("profit_margin_pct"),
-        round_ratio(F.col("total_amount"), F.col("quantity"), 2, num_scale=2, den_scale=0).alias("revenue_per_unit"),
+        round_row_ratio(F.col("total_amount"), F.col("quantity"), 2, num_scale=2, den_scale=0).alias("revenue_per_unit"),
         F.coalesce(F.col("discount_pct") > 0, F.lit(False)).cast("int").alias("discount_given"),
     )
 
@@ -145,7 +145,7 @@ FROM fact
 
 def product_margin_expr():
     """List-price margin percent of a product, 2 places; NULL when the price is 0."""
-    return round_ratio(
+    return round_row_ratio(
         (F.col("unit_price") - F.col("unit_cost")) * F.lit(100), F.col("unit_price"), 2, num_scale=2, den_scale=2
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.bands import season, transaction_size
 from tillwise.functions.calendar import calendar_columns
-from tillwise.functions.numeric import round_ratio
+from tillwise.functions.numeric import round_row_ratio
 from tillwise.operators.cleaning import clean_transactions
 from tillwise.operators.enrich import customer_features, master_dataset, product_features, store_features
 from tillwise.operators.features import margin_pct_expr
@@ -40,7 +40,7 @@ def transactions_cleaned(tx: DataFrame) -> DataFrame:
             "season": season(cal["month"]),
             "profit_margin_pct": margin_pct_expr(),
             "discount_given": F.coalesce(F.col("discount_pct") > 0, F.lit(False)).cast("int"),
-            "revenue_per_unit": round_ratio(F.col("total_amount"), F.col("quantity"), 2, num_scale=2, den_scale=0),
+            "revenue_per_unit": round_row_ratio(F.col("total_amount"), F.col("quantity"), 2, num_scale=2, den_scale=0),
             "transaction_size": transaction_size(F.col("total_amount")),
         }
     )
