@@ -131,14 +131,17 @@ def _cells(pdf: pd.DataFrame) -> list[pd.DataFrame]:
     return found
 
 
-def product_pair_counts(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product-id pair (lower id first): pairs, pairs with both amounts, and their revenue in cents."""
+def product_pair_counts(facts: DataFrame, known: DataFrame) -> DataFrame:
+    """Per product-id pair (lower id first): pairs, pairs with both amounts, and their revenue in cents.
+
+    ``known`` holds the ``product_id`` of every known product; lines of other
+    products are left out.
+    """
     # Ship the task code with the job, so Python workers need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    known = broadcast_if_small(products.select("product_id"))
     lines = (
         facts.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
-        .join(known, "product_id", "left_semi")
+        .join(known.select("product_id"), "product_id", "left_semi")
         .groupBy("customer_id", "transaction_date", "product_id")
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -162,8 +165,8 @@ def product_pair_counts(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def cross_sell_pairs(facts: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
     """Top ``n`` product-name pairs by times bought together, with combined revenue."""
-    counts = product_pair_counts(facts, products)
     names = broadcast_if_small(products.select("product_id", "product_name"))
+    counts = product_pair_counts(facts, names)
     first = names.select(F.col("product_id").alias("product_1_id"), F.col("product_name").alias("product_1"))
     second = names.select(F.col("product_id").alias("product_2_id"), F.col("product_name").alias("product_2"))
     named = counts.join(first, "product_1_id").join(second, "product_2_id")
