@@ -241,3 +241,17 @@ def test_row_ratio_matches_wide_ratio(spark):
     narrow = round_row_ratio(F.col("p") * 100, F.col("t"), 2, 2, 2)
     for w, n in df.select(wide, narrow).collect():
         assert w == n
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from tillwise.functions.joins import skew_safe_join
+
+    # Made-up rows: key 1 holds most of them, key None and key 99 (no profile) also occur.
+    keys = [1] * 60 + [2, 3, 3, None, None, 99] + list(range(4, 30))
+    facts = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "row_id long, k long")
+    profile = spark.createDataFrame([(k, f"attr-{k}") for k in range(1, 30)], "k long, attr string")
+    counts = facts.filter("k IS NOT NULL").groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
+    for how in ("left", "inner"):
+        split = skew_safe_join(facts, profile, "k", counts, how=how, hot_share=0.1)
+        plain = facts.join(profile, "k", how).select(*split.columns)
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
