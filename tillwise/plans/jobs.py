@@ -164,18 +164,25 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows strictly outside the exact IQR fences, with the fences and the outlier count."""
     return quality.iqr_outliers(_clean(spark, folder)[1])
 
 
 def iqr_outliers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`iqr_outliers` with approximate quartiles (rank error at most n / accuracy)."""
     return quality.iqr_outliers_approx(_clean(spark, folder)[1])
 
 
 def negative_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``column_name``, ``negative_count``: values below zero per column (zero and NULL are not)."""
     return quality.negative_counts(_clean(spark, folder)[1])
 
 
 def profit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputed profit per sale line and whether the stored profit is off by more than a cent.
+
+    The mismatch count lands in :data:`REPORTED` once the rows are computed.
+    """
     rows, obs = features.profit_reconciliation(_clean(spark, folder)[1])
     REPORTED["profit_reconciliation"] = obs
     return rows
@@ -186,31 +193,38 @@ def profit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-price sale lines from unit price, quantity, discount percent and product cost."""
     star, facts = _clean(spark, folder)
     return features.price_lines(facts, star.products)
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """transaction_id with year, month, month_name, quarter, day_of_week (Monday 0),"""
     return features.calendar_features(_clean(spark, folder)[1])
 
 
 def season_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """transaction_id, month of the sale date and its season (NULL month is Fall)."""
     return features.season_labels(_clean(spark, folder)[1])
 
 
 def sale_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """transaction_id, profit_margin_pct, revenue_per_unit (both 2 places) and 0/1 discount_given."""
     return features.sale_metrics(_clean(spark, folder)[1])
 
 
 def transaction_size_band(spark: SparkSession, folder: str) -> DataFrame:
+    """transaction_id, total_amount and its size band."""
     return features.transaction_size_band(_clean(spark, folder)[1])
 
 
 def product_margin_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """product_id, list-price margin percent and its band (from the rounded value)."""
     return features.product_margin_bands(_star(spark, folder).products)
 
 
 def discount_range_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """transaction_id, discount_pct and its discount chart bin label and number."""
     return features.discount_range_bins(_clean(spark, folder)[1])
 
 
@@ -219,16 +233,19 @@ def discount_range_bins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer (once per id) with lifetime value, purchase count, tenure and average order value."""
     star, facts = _clean(spark, folder)
     return enrich.customer_features(facts, star.customers)
 
 
 def product_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product row with units, revenue, profit, sale count, profit per sale and margin band."""
     star, facts = _clean(spark, folder)
     return enrich.product_features(facts, star.products)
 
 
 def store_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store row with revenue, profit, transactions, distinct customers and two ratios."""
     star, facts = _clean(spark, folder)
     return enrich.store_features(facts, star.stores)
 
@@ -246,80 +263,97 @@ def master_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` fact rows with the smallest transaction ids, all fact columns."""
     return reports.sales_preview(_facts(spark, folder)[1])
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct keys per warehouse table as text, in the order Products, Stores, Customers, Transactions."""
     star = _star(spark, folder)
     return reports.table_counts(star.products, star.stores, star.customers, star.transactions)
 
 
 def total_revenue_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: total revenue, total profit, unweighted mean of row margins (2 places)."""
     return reports.total_revenue_profit(_facts(spark, folder)[1])
 
 
 def formatted_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline totals as report text: '$1,234,567.90' currency and '31.07%' margin."""
     return reports.formatted_summary(_facts(spark, folder)[1])
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ``n`` (product_name, category) groups by revenue, with units sold."""
     star, facts = _facts(spark, folder)
     return reports.top_products(facts, star.products)
 
 
 def regional_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: stores that sold, transactions, revenue, profit, mean row margin."""
     star, facts = _facts(spark, folder)
     return reports.regional_performance(facts, star.stores)
 
 
 def segment_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment: customers (buyers or not), transactions, revenue, mean sale, revenue share."""
     star, facts = _facts(spark, folder)
     return reports.segment_analysis(facts, star.customers)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 'yyyy-MM' month: transactions, units, revenue, profit, mean row margin."""
     return reports.monthly_trend(_facts(spark, folder)[1])
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ``n`` (customer_name, customer_segment, email) groups by spend."""
     star, facts = _facts(spark, folder)
     return reports.top_customers(facts, star.customers)
 
 
 def payment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment method: transactions, revenue, mean sale, shares of transactions and revenue."""
     return reports.payment_distribution(_facts(spark, folder)[1])
 
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: products sold, transactions, units, revenue, profit, mean margin, revenue share."""
     star, facts = _facts(spark, folder)
     return reports.category_performance(facts, star.products)
 
 
 def store_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (store_name, city, region, state) group with its revenue rank (ties share, next skips)."""
     star, facts = _facts(spark, folder)
     return reports.store_ranking(facts, star.stores)
 
 
 def product_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ``n`` (product_name, category) groups by profit, with ``profit_rank`` among all groups."""
     star, facts = _facts(spark, folder)
     return reports.product_profitability(facts, star.products)
 
 
 def daily_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekday (name padded to 9, Sunday = 0): transactions, units, revenue, mean sale."""
     return reports.daily_pattern(_facts(spark, folder)[1])
 
 
 def segment_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment: buyers and the means of per-buyer spend, purchases, mean sale and active days."""
     star, facts = _facts(spark, folder)
     return reports.segment_lifetime_value(facts, star.customers)
 
 
 def category_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: distinct products sold, units, revenue, and both per product."""
     star, facts = _facts(spark, folder)
     return reports.category_turnover(facts, star.products)
 
 
 def yearly_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar year: transactions, units, revenue, profit, mean row margin."""
     return reports.yearly_performance(_facts(spark, folder)[1])
 
 
@@ -330,6 +364,7 @@ def store_age_performance(spark: SparkSession, folder: str, as_of: dt.date = REP
 
 
 def cross_sell_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Top product-name pairs bought by one customer on one day, with combined revenue."""
     star, facts = _facts(spark, folder)
     return _cross_sell_pairs(facts, star.products)
 
@@ -339,36 +374,44 @@ def cross_sell_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of four sale-line columns."""
     return summaries.describe_sales(_clean(spark, folder)[1])
 
 
 def describe_sales_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`describe_sales` with approximate quartiles (rank error at most n / accuracy)."""
     return summaries.describe_sales_approx(_clean(spark, folder)[1])
 
 
 def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: revenue, profit, mean and median sale, and profit over revenue in percent."""
     return summaries.revenue_summary(_clean(spark, folder)[1])
 
 
 def yearly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per sale year; undated rows left out."""
     return summaries.yearly_revenue(_clean(spark, folder)[1])
 
 
 def top_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` month names (all years pooled) with the highest mean sale amount."""
     return summaries.top_months(_clean(spark, folder)[1])
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, profit and transactions per product category, largest revenue first."""
     star, facts = _clean(spark, folder)
     return summaries.category_summary(facts, star.products)
 
 
 def region_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, profit and transactions per store region, by region name."""
     star, facts = _clean(spark, folder)
     return summaries.region_summary(facts, star.stores)
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer segment: distinct buyers, revenue, mean sale, profit, transactions."""
     star, facts = _clean(spark, folder)
     return summaries.segment_summary(facts, star.customers)
 
@@ -378,22 +421,27 @@ def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer: recency (days to the day after the latest sale), frequency (rows), monetary (sum)."""
     return customers.rfm_metrics(_clean(spark, folder)[1])
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM metrics plus quartile scores and the three-digit code (digits r, f, m)."""
     return customers.rfm_scores(_clean(spark, folder)[1])
 
 
 def rfm_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` most common RFM codes with their customer counts."""
     return customers.rfm_distribution(customers.rfm_scores(_clean(spark, folder)[1]))
 
 
 def cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers per (first-purchase month cohort, order month) with months elapsed."""
     return customers.cohort_counts(_clean(spark, folder)[1])
 
 
 def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort by period table of buyer counts (``period_0`` ...); empty cells are NULL."""
     return customers.cohort_matrix(customers.cohort_counts(_clean(spark, folder)[1]))
 
 
@@ -405,6 +453,7 @@ def baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def basket_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: number of customer-day baskets, mean lines per basket, baskets with several lines."""
     return customers.basket_stats(_clean(spark, folder)[1])
 
 
@@ -413,76 +462,93 @@ def basket_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, profit and transactions per month start; undated rows left out."""
     return charts.monthly_series(_clean(spark, folder)[1])
 
 
 def quarterly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and profit per (year, quarter), labelled like '2022-Q1'."""
     return charts.quarterly_series(_clean(spark, folder)[1])
 
 
 def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and transactions for Monday..Sunday; a day without rows has NULLs."""
     return charts.weekday_revenue(_clean(spark, folder)[1])
 
 
 def season_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and profit per season (Spring, Summer, Fall, Winter); undated rows count as Fall."""
     return charts.season_revenue(_clean(spark, folder)[1])
 
 
 def category_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit over revenue per category (2 places) with a traffic-light status and the target."""
     star, facts = _clean(spark, folder)
     return charts.category_margin(facts, star.products)
 
 
 def top_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` product names with the highest revenue, listed smallest first for a bar chart."""
     star, facts = _clean(spark, folder)
     return charts.top_product_names(facts, star.products)
 
 
 def price_vs_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product name: mean unit price over its sale lines, total profit and units."""
     star, facts = _clean(spark, folder)
     return charts.price_vs_profit(facts, star.products)
 
 
 def top_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and profit of the ``n`` store names with the highest revenue."""
     star, facts = _clean(spark, folder)
     return charts.top_stores(facts, star.stores)
 
 
 def region_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per region and their percentage (1 place) of rows with a known region."""
     star, facts = _clean(spark, folder)
     return charts.region_share(facts, star.stores)
 
 
 def region_category_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of every (region, category) pair seen in the sales, 0 where a pair has none."""
     star, facts = _clean(spark, folder)
     return charts.region_category_matrix(facts, star.products, star.stores)
 
 
 def segment_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers per segment and their percentage (1 place)."""
     star, facts = _clean(spark, folder)
     return charts.segment_share(facts, star.customers)
 
 
 def size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per size band, Small to Very Large; an empty band has NULL."""
     return charts.size_distribution(_clean(spark, folder)[1])
 
 
 def ltv_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width histogram of customer lifetime value with the median on every row."""
     star, facts = _clean(spark, folder)
     return charts.ltv_histogram(facts, star.customers)
 
 
 def discount_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per discount bin in bin order; an empty bin has 0."""
     return charts.discount_distribution(_clean(spark, folder)[1])
 
 
 def discount_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per discount bin: mean margin percent, revenue and transactions, plus the overall mean margin."""
     return charts.discount_impact(_clean(spark, folder)[1])
 
 
 def payment_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and transactions per payment method, smallest revenue first."""
     return charts.payment_revenue(_clean(spark, folder)[1])
 
 
 def margin_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width histogram of row margin percent with the mean margin on every row."""
     return charts.margin_histogram(_clean(spark, folder)[1])
