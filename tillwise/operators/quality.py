@@ -26,11 +26,17 @@ SIGNED_COLUMNS = ["quantity", "total_amount", "profit"]
 IQR_K = 1.5
 
 
-def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """``column_name``, ``null_count`` for each column (zero counts included), in column order."""
+def null_counts(df: DataFrame, cols: Sequence[str] | None = None, ordered: bool = True) -> DataFrame:
+    """``column_name``, ``null_count`` for each column (zero counts included), in column order.
+
+    One aggregation reads the table once; ``ordered=False`` skips the final
+    sort when the rows are stacked into a larger report anyway.
+    """
     cols = list(cols or df.columns)
     wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     long = wide.unpivot([], cols, "column_name", "null_count")
+    if not ordered:
+        return long
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
     return long.orderBy(order)
 
@@ -52,7 +58,7 @@ def duplicate_rows(df: DataFrame, identity: Sequence[str] | None = None) -> Data
 
 def profile_table(df: DataFrame, name: str, identity: Sequence[str] | None = None) -> DataFrame:
     """One row per column: table_name, column_name, row_count, column_count, null_count, duplicate_rows."""
-    nulls = null_counts(df)
+    nulls = null_counts(df, ordered=False)
     dups = duplicate_rows(df, identity)
     return nulls.crossJoin(F.broadcast(dups)).select(
         F.lit(name).alias("table_name"),
@@ -234,7 +240,7 @@ def quality_report(
     identities = identities or {}
     parts = []
     for name, df in raw.items():
-        parts.append(null_counts(df).select(F.lit(name).alias("table_name"), F.lit("null_count").alias("check"), "column_name", F.col("null_count").alias("value")))
+        parts.append(null_counts(df, ordered=False).select(F.lit(name).alias("table_name"), F.lit("null_count").alias("check"), "column_name", F.col("null_count").alias("value")))
         parts.append(
             duplicate_rows(df, identities.get(name)).select(
                 F.lit(name).alias("table_name"), F.lit("duplicate_rows").alias("check"), F.lit("*").alias("column_name"), F.col("duplicate_rows").alias("value")
