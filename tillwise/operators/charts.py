@@ -457,21 +457,25 @@ def histogram_of_counts(counted: DataFrame, value_col: str, bins: int, count_nam
 
     ``bin`` 1..bins, ``bin_start``, ``bin_end`` and the count. Bins are
     left-closed, the last bin also holds the maximum, empty bins are kept with
-    0, and a constant column is widened to [v - 0.5, v + 0.5]. Works on the
-    distinct-value table, so no pass over the rows is needed.
+    0, and a constant column is widened to [v - 0.5, v + 0.5]. The range is
+    fetched as two scalars; the binning then runs on the distinct-value table,
+    so no pass over the rows is needed.
     """
     spark = counted.sparkSession
     v = F.col(value_col).cast("double")
-    rng = counted.agg(F.min(v).alias("_min"), F.max(v).alias("_max")).select(
-        F.when(F.col("_max") > F.col("_min"), F.col("_min")).otherwise(F.col("_min") - 0.5).alias("_lo"),
-        F.when(F.col("_max") > F.col("_min"), F.col("_max")).otherwise(F.col("_max") + 0.5).alias("_hi"),
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    lo, w = F.col("_lo"), F.col("_w")
+    row = counted.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        lo_val, hi_val = -0.5, 0.5
+    elif row["hi"] > row["lo"]:
+        lo_val, hi_val = float(row["lo"]), float(row["hi"])
+    else:
+        lo_val, hi_val = float(row["lo"]) - 0.5, float(row["hi"]) + 0.5
+    lo, w = F.lit(lo_val), F.lit((hi_val - lo_val) / bins)
     guess = F.floor((v - lo) / w)
     fixed = F.when(v < lo + guess * w, guess - 1).when(v >= lo + (guess + 1) * w, guess + 1).otherwise(guess)
     idx = F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)) + 1
-    counts = counted.crossJoin(F.broadcast(rng)).groupBy(idx.cast("int").alias("bin")).agg(F.sum("_n").cast("long").alias(count_name))
-    labels = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))
+    counts = counted.groupBy(idx.cast("int").alias("bin")).agg(F.sum("_n").cast("long").alias(count_name))
+    labels = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return labels.join(counts, "bin", "left").select(
         "bin",
         (lo + (F.col("bin") - 1) * w).alias("bin_start"),
