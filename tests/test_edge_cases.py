@@ -255,3 +255,20 @@ def test_skew_safe_join_equals_plain_join(spark):
         split = skew_safe_join(facts, profile, "k", counts, how=how, hot_share=0.1)
         plain = facts.join(profile, "k", how).select(*split.columns)
         assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_format_report_renders_after_sorting(spark):
+    from tillwise.functions.text import format_report
+
+    df = spark.createDataFrame([("a", Decimal("1234.50"), Decimal("12.30"))], "k string, revenue decimal(22,2), share decimal(22,2)")
+    row = format_report(df, money=["revenue"], percent=["share"]).first()
+    assert (row.revenue, row.share) == ("$1,234.50", "12.30%")
+
+
+def test_region_category_grid_is_a_view_of_the_long_matrix(spark):
+    long = spark.createDataFrame(
+        [("Metro", "Books", Decimal("5.00")), ("Metro", "Toys", Decimal("0.00")), ("Northern", "Books", Decimal("2.50")), ("Northern", "Toys", Decimal("1.00"))],
+        "region string, category string, revenue decimal(22,2)",
+    )
+    grid = {r.region: (r.Books, r.Toys) for r in charts.region_category_grid(long).collect()}
+    assert grid == {"Metro": (Decimal("5.00"), Decimal("0.00")), "Northern": (Decimal("2.50"), Decimal("1.00"))}
