@@ -56,7 +56,7 @@ def test_suites_store_the_same_results_as_the_jobs(spark, suite, picks):
     folder = data_folder("sf0.001")
     summary = getattr(jobs, suite)(spark, folder)
     counts = {r.table_name: r.record_count for r in summary.collect()}
-    root = summary.inputFiles()[0].split(f"/{'reports' if suite == 'report_suite' else 'charts'}/")[0]
+    root = jobs.REPORTED[suite]["folder"]
     sub = "reports" if suite == "report_suite" else "charts"
     for name in picks:
         stored = spark.read.parquet(f"{root}/{sub}/{name}").toPandas()

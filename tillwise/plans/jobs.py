@@ -89,6 +89,7 @@ def curate_tables(spark: SparkSession, folder: str) -> DataFrame:
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Load the warehouse, run the preview and the seventeen reports, store each result."""
     root = run_folder(spark, "report_suite")
+    REPORTED["report_suite"] = {"folder": root}
     _load_warehouse(spark, _star(spark, folder), f"{root}/warehouse")
     wh = read_warehouse(spark, f"{root}/warehouse")
     return store_results(spark, warehouse_reports(wh, REPORT_AS_OF), f"{root}/reports")
@@ -97,6 +98,7 @@ def report_suite(spark: SparkSession, folder: str) -> DataFrame:
 def chart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Curate the tables, then rebuild and store every chart aggregate from them."""
     root = run_folder(spark, "chart_refresh")
+    REPORTED["chart_refresh"] = {"folder": root}
     _curate_tables(spark, _star(spark, folder), f"{root}/curated")
     return store_results(spark, chart_panels(read_curated(spark, f"{root}/curated")), f"{root}/charts")
 

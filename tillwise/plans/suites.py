@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.observation import Observation
 
 from tillwise.operators import charts, reports, summaries
 from tillwise.operators.cooccurrence import cross_sell_pairs
@@ -79,13 +80,13 @@ def chart_panels(curated: dict[str, DataFrame]) -> dict[str, Callable[[], DataFr
 
 
 def store_results(spark: SparkSession, results: dict[str, Callable[[], DataFrame]], out_dir: str) -> DataFrame:
-    """Write each result to a new table ``out_dir/<name>``; returns table_name, record_count."""
+    """Write each result to a new table ``out_dir/<name>``; returns table_name, record_count.
+
+    Row counts are observed while each table is written, so no table is read back.
+    """
     counts = []
     for name, build in results.items():
-        path = f"{out_dir}/{name}"
-        build().coalesce(1).write.mode("errorifexists").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("record_count")).select(F.lit(name).alias("table_name"), "record_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        obs = Observation(f"stored_{name}")
+        build().observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        counts.append((name, int(obs.get.get("rows", 0))))
+    return spark.createDataFrame(counts, "table_name string, record_count bigint")
