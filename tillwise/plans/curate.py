@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.observation import Observation
 
 from tillwise.functions.bands import season, transaction_size
 from tillwise.functions.calendar import calendar_columns
@@ -56,19 +57,25 @@ def read_curated(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
 
 
 def curate_tables(spark: SparkSession, raw: Star, out_dir: str) -> DataFrame:
-    """Write the five curated tables under ``out_dir``; returns table_name, record_count."""
+    """Write the five curated tables under ``out_dir``; returns table_name, record_count.
+
+    Row counts are observed while each table is written.
+    """
     paths = curated_paths(out_dir)
-    transactions_cleaned(raw.transactions).write.mode("errorifexists").partitionBy("year").parquet(paths["transactions_cleaned"])
+    counts = {}
+
+    def write(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+        obs = Observation(f"curated_{name}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(paths[name])
+        counts[name] = int(obs.get.get("rows", 0))
+
+    write("transactions_cleaned", transactions_cleaned(raw.transactions), ("year",))
     clean = spark.read.parquet(paths["transactions_cleaned"])
-    customer_features(clean, raw.customers).write.mode("errorifexists").parquet(paths["customers_cleaned"])
-    product_features(clean, raw.products).write.mode("errorifexists").parquet(paths["products_cleaned"])
-    store_features(clean, raw.stores).write.mode("errorifexists").parquet(paths["stores_cleaned"])
-    master_dataset(clean, raw.products, raw.stores, raw.customers).write.mode("errorifexists").parquet(paths["master_dataset"])
-    counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("record_count")).select(F.lit(name).alias("table_name"), "record_count")
-        for name, path in paths.items()
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    write("customers_cleaned", customer_features(clean, raw.customers))
+    write("products_cleaned", product_features(clean, raw.products))
+    write("stores_cleaned", store_features(clean, raw.stores))
+    write("master_dataset", master_dataset(clean, raw.products, raw.stores, raw.customers))
+    return spark.createDataFrame([(n, counts[n]) for n in CURATED_TABLES], "table_name string, record_count bigint")
