@@ -272,3 +272,24 @@ def test_region_category_grid_is_a_view_of_the_long_matrix(spark):
     )
     grid = {r.region: (r.Books, r.Toys) for r in charts.region_category_grid(long).collect()}
     assert grid == {"Metro": (Decimal("5.00"), Decimal("0.00")), "Northern": (Decimal("2.50"), Decimal("1.00"))}
+
+
+def test_unparsable_sale_date_fails_the_job(spark):
+    import pytest
+
+    # Made-up corrupt date text.
+    tx = sales_frame(spark, [sale(1, transaction_date="2023-13-45"), sale(2, transaction_date=None)])
+    with pytest.raises(Exception, match="unparsable date"):
+        cleaned_facts(tx).collect()
+
+
+def test_tables_stored_as_part_folders_are_read(spark, tmp_path):
+    from tillwise.sources.star import read_star
+
+    products_frame(spark, [(1, "Made-up One", "A", 1, 2)]).write.parquet(str(tmp_path / "products"))
+    stores_frame(spark, [(1, "Made-up Store", "Metro", "Town", "Prov", None)]).write.parquet(str(tmp_path / "stores"))
+    customers_frame(spark, [(1, "Made-up Buyer", None, None, "Gold")]).write.parquet(str(tmp_path / "customers"))
+    sales_frame(spark, [sale(1, customer_id=1, store_id=1, product_id=1)]).write.parquet(str(tmp_path / "pos_transactions"))
+    star = read_star(spark, str(tmp_path))
+    assert [t.count() for t in star.tables().values()] == [1, 1, 1, 1]
+    assert reports.category_performance(warehouse_facts(star.transactions), star.products).first().transactions == 1
