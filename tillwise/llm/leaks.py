@@ -175,15 +175,19 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 def is_leaked(text: Column, benchmark: DataFrame, **options) -> Column:
     """Whether ``text`` holds any benchmark item; false for null and empty texts."""
-    spark = benchmark.sparkSession
-    leaked = F.lit(False)
-    for index in benchmark_blocks(benchmark, **options):
-        shared = spark.sparkContext.broadcast(index)
+    context = benchmark.sparkSession.sparkContext
+
+    def test(index: BenchmarkIndex) -> Column:
+        shared = context.broadcast(index)
 
         @F.pandas_udf("boolean")
-        def has_leak(batches: Iterator[pd.Series], shared=shared) -> Iterator[pd.Series]:
+        def has_leak(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for batch in batches:
                 yield pd.Series([bool(own) for own in shared.value.leaks(batch.tolist())], dtype=bool)
 
-        leaked = leaked | has_leak(text)
+        return has_leak(text)
+
+    leaked = F.lit(False)
+    for index in benchmark_blocks(benchmark, **options):
+        leaked = leaked | test(index)
     return leaked

@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import language, leaks, mixing, personal_data, repeats, token_counts, token_files, toxicity
+from tillwise.llm import language, leaks, mixing, near_copies, personal_data, repeats, token_counts, token_files, toxicity, vectors
 from tillwise.sources.workspace import run_folder
 
 
@@ -74,3 +74,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document loses because an earlier document has the same passage, and a digest of the rest."""
     kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of every embedding."""
+    return vectors.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copy class of every document."""
+    return near_copies.find_near_copies(read_table(spark, folder, "documents"))
