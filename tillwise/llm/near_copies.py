@@ -2,13 +2,14 @@
 
 Documents are sets of five-word shingles. MinHash bands bring similar texts
 into shared buckets. A candidate pair's MinHash values are compared a few at a
-time, and the pair is dropped as soon as the posterior probability that it
-reaches the threshold is negligible. What remains is verified on the shingles.
-
-Within a bucket only some documents, its leaders, are compared with the others,
-and never with documents already known to belong to the same class. Rounds
-elect twice as many leaders each until every pair in every bucket was either
-compared or is in one class, so large groups of copies cost few comparisons and
+time, first one bit of each, and the pair is dropped as soon as the posterior
+probability that it reaches the threshold is negligible. The first comparison
+is part of the join, so unlike texts that share a bucket never become rows.
+What remains is verified on the shingles.
+
+Large groups of copies stay cheap: every text is first compared with the lowest
+document it meets, then the lowest of each bucket with those not yet in its
+class. Only then are all pairs considered that share a bucket but no class, so
 no link between classes is lost.
 """
 
@@ -33,6 +34,8 @@ MIN_JACCARD = 0.8
 BANDS, ROWS = 32, 5
 #: MinHash values compared before each decision, and the posterior probability below which a pair is dropped.
 STEP_HASHES, TOLERANCE = 32, 1e-6
+#: MinHash values of which one bit is compared first; they fill two 64-bit numbers.
+FIRST_BITS = 128
 _random = np.random.default_rng(2024)
 _FACTORS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -67,7 +70,7 @@ def minhashes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id, copy_key, hashes, bands`` of every document with an id and a word."""
+    """``doc_id, copy_key, hashes, bands, bits`` of every document with an id and a word."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -84,11 +87,12 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                         "copy_key": [digests[i] for i in used.tolist()],
                         "hashes": [h.tobytes() for h in hashes],
                         "bands": list(bands.view(np.int64)),
+                        "bits": list(np.packbits(hashes[:, :FIRST_BITS] >> 31 & 1, axis=1).view(np.int64)),
                     }
                 )
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text != ''")
-    return texts.mapInPandas(sketch, "doc_id long, copy_key binary, hashes binary, bands array<long>")
+    return texts.mapInPandas(sketch, "doc_id long, copy_key binary, hashes binary, bands array<long>, bits array<long>")
 
 
 def least_matches(compared: int, threshold: float, tolerance: float) -> int:
@@ -160,33 +164,35 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 def link_texts(documents: DataFrame, sketches: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Verified links ``a, b`` between different texts, and ``node, component`` of the texts they join."""
     placed = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader")).where("n > 1")
+    shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
     waiting = checkpointed(placed.join(shared.select("bucket", "leader"), "bucket"))
-    shingles = checkpointed(shingle_sets(documents, waiting.select("doc_id").distinct()))
+    wanted = checkpointed(waiting.select("doc_id").distinct())
+    shingles = checkpointed(shingle_sets(documents, wanted))
+    hashes = checkpointed(sketches.select("doc_id", "hashes", "bits").join(wanted, "doc_id", "left_semi"))
+    bits = hashes.select("doc_id", "bits")
+    # One bit of two MinHash values agrees whenever the values do, and otherwise half of the time.
+    most_apart = FIRST_BITS - least_matches(FIRST_BITS, (1 + threshold) / 2, TOLERANCE)
 
     def compare(pairs: DataFrame) -> DataFrame:
-        return checkpointed(verify_pairs(prune_pairs(pairs, sketches, threshold), shingles, threshold))
+        return checkpointed(verify_pairs(prune_pairs(pairs, hashes, threshold), shingles, threshold).distinct())
 
     first = waiting.where("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("b"))
     links = compare(first.select(F.col("doc_id").alias("a"), "b"))
-    waiting, leaders = waiting.select("bucket", "doc_id"), 1
-    while True:
+    for everyone in (False, True):
         groups = checkpointed(connected_components(links))
-        named = waiting.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        named = waiting.select("bucket", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         named = named.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        waiting = checkpointed(named.join(mixed.select("bucket"), "bucket"))
-        if waiting.isEmpty():
-            return links, groups
-        seat = F.pmod(F.xxhash64("doc_id"), F.lit(leaders))
-        chosen = waiting.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct("doc_id", "component")).alias("x"))
-        chosen = checkpointed(chosen.select("bucket", F.col("x.doc_id").alias("leader"), F.col("x.component").alias("class")))
-        pairs = waiting.join(chosen, "bucket").where("component != class")
-        pairs = pairs.select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
-        links = links.unionAll(compare(pairs)).distinct()
-        closed = chosen.select("bucket", F.col("leader").alias("doc_id"))
-        waiting = waiting.select("bucket", "doc_id").join(closed, ["bucket", "doc_id"], "left_anti")
-        leaders *= 2
+        waiting = checkpointed(named.join(mixed.select("bucket"), "bucket").join(bits, "doc_id"))
+        if everyone:
+            leading = waiting
+        else:
+            leading = waiting.groupBy("bucket").agg(F.min(F.struct("doc_id", "component", "bits")).alias("x")).select("bucket", "x.*")
+        leading = leading.select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("class"), F.col("bits").alias("leader_bits"))
+        apart = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("leader_bits")[i])) for i in (0, 1))
+        pairs = waiting.join(leading, "bucket").where((F.col("doc_id") > F.col("leader")) & (F.col("component") != F.col("class")) & (apart <= most_apart))
+        links = links.unionAll(compare(pairs.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()))
+    return links, checkpointed(connected_components(links))
 
 
 def find_near_copies(documents: DataFrame, threshold: float = MIN_JACCARD) -> DataFrame:
@@ -202,7 +208,7 @@ def find_near_copies(documents: DataFrame, threshold: float = MIN_JACCARD) -> Da
     sketched = checkpointed(sketch_documents(documents))
     texts = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n_copies"))
     texts = checkpointed(texts)
-    sketches = sketched.join(texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sketches = sketched.join(texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
     links, groups = link_texts(documents, sketches, threshold)
     ends = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n_links"))
     known = texts.join(ends, "text_id", "left").join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")

@@ -30,7 +30,7 @@ IDENTITY_TERMS = [
     ["disabled", "deaf", "blind", "old", "young"],
 ]
 #: Labelled documents that the classifier is fitted on at most.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 12_000
 #: Words that may carry weight, those most associated with the label.
 VOCABULARY = 400
 TOXIC_SCORE = 0.3
