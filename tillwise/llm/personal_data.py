@@ -185,7 +185,8 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.8) -> DataFram
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
     base, kept = F.filter("found", is_base), F.filter("found", lambda s: is_base(s) | s["votes"].isin(accepted))
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    base_kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(base_kinds) - F.size(F.array_remove(base_kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return stored.select(
         "doc_id",
         *counts,
