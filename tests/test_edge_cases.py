@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import customers_frame, products_frame, sale, sales_frame, stores_frame
@@ -293,3 +294,18 @@ def test_tables_stored_as_part_folders_are_read(spark, tmp_path):
     star = read_star(spark, str(tmp_path))
     assert [t.count() for t in star.tables().values()] == [1, 1, 1, 1]
     assert reports.category_performance(warehouse_facts(star.transactions), star.products).first().transactions == 1
+
+
+def test_segment_mean_sale_rounds_the_exact_mean(spark):
+    # Mean sales of 0.005 and 0.045 have the exact mean 0.025.
+    amounts = [(1, 100, 0.01), (2, 100, 0), (3, 101, 0.09), (4, 101, 0)]
+    tx = sales_frame(spark, [sale(i, customer_id=c, total_amount=a) for i, c, a in amounts])
+    buyers = customers_frame(spark, [(c, f"Buyer {c}", None, "2022-01-01", "Standard") for c in (100, 101)])
+    row = reports.segment_lifetime_value(warehouse_facts(tx), buyers).first()
+    assert row.avg_transaction_value == Decimal("0.03")
+
+
+def test_cohort_matrix_refuses_periods_without_a_column(spark):
+    counts = spark.createDataFrame([(dt.date(2022, 1, 1), dt.date(2025, 1, 1), 36, 4)], "cohort date, order_month date, period_number int, buyers long")
+    with pytest.raises(Exception, match="found period 36"):
+        customers.cohort_matrix(counts).collect()

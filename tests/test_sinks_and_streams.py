@@ -45,7 +45,7 @@ def test_warehouse_reload_inserts_nothing(spark, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == first_rows
 
 
-def test_curated_tables_keep_row_counts_and_never_append(spark, tmp_path):
+def test_curated_tables_are_replaced_by_a_rerun(spark, tmp_path):
     star = read_star(spark, data_folder("sf0.001"))
     out = str(tmp_path / "curated")
     counts = {r.table_name: r.record_count for r in curate_tables(spark, star, out).collect()}
@@ -53,11 +53,8 @@ def test_curated_tables_keep_row_counts_and_never_append(spark, tmp_path):
     assert counts["transactions_cleaned"] == ids == counts["master_dataset"]
     assert counts["customers_cleaned"] == star.customers.select("customer_id").distinct().count()
     assert counts["products_cleaned"] == star.products.count()
-    rerun = str(tmp_path / "curated-rerun")
-    again = {r.table_name: r.record_count for r in curate_tables(spark, star, rerun).collect()}
+    again = {r.table_name: r.record_count for r in curate_tables(spark, star, out).collect()}
     assert again == counts
-    with pytest.raises(Exception):
-        curate_tables(spark, star, out)
     assert {r.table_name: r.record_count for r in _recount(spark, out)} == counts
     clean = read_curated(spark, out)["transactions_cleaned"]
     revenue = clean.agg(F.sum("total_amount")).first()[0]
@@ -108,3 +105,31 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert sorted(r.transaction_id for r in facts.collect()) == [10, 11, 12]
     assert facts.filter("transaction_id = 10").first().quantity == 1
     assert fact_stream.read_monthly_trend(spark, store).first().transactions == 3
+
+
+@pytest.mark.parametrize("stopped", ["before any file", "half of the rows", "before the month deltas"])
+def test_batch_replayed_after_a_stop_is_complete(spark, tmp_path, stopped):
+    store = str(tmp_path / "store")
+    facts, deltas = f"{store}/fact_sales", f"{store}/monthly_deltas"
+    sink = fact_stream.FirstArrivalSink(facts, deltas)
+    rows = [sale(k, ingest_seq=k) for k in range(1, 9)]
+    sink(sales_frame(spark, rows[:2]), 0)
+    batch = sales_frame(spark, rows)
+    if stopped == "before the month deltas":
+        fact_stream.FirstArrivalSink(facts)(batch, 1)
+    else:
+        left = f"{facts}/data/part=1/attempt=stopped"
+        os.makedirs(left)
+        if stopped == "half of the rows":
+            sink.new_rows(batch, 1).limit(3).write.mode("append").parquet(left)
+    sink(batch, 1)
+    assert sorted(r.transaction_id for r in fact_stream.read_fact_store(spark, store).collect()) == list(range(1, 9))
+    assert fact_stream.read_monthly_trend(spark, store).agg(F.sum("transactions")).first()[0] == 8
+
+
+def test_load_continues_after_a_first_load_that_stored_nothing(spark, tmp_path):
+    star = read_star(spark, data_folder("sf0.001"))
+    os.makedirs(tmp_path / "warehouse" / "fact_sales" / "_temporary")
+    for expected in (star.transactions.select("transaction_id").distinct().count(), 0):
+        _, inserted = load_warehouse(spark, star, str(tmp_path / "warehouse"))
+        assert dict(inserted)["pos_transactions"] == expected

@@ -213,7 +213,12 @@ FROM c GROUP BY cohort, order_month
 
 
 def cohort_matrix(counts: DataFrame, periods: int = COHORT_PERIODS) -> DataFrame:
-    """Cohort by period table of buyer counts (``period_0`` ...); empty cells are NULL."""
+    """Cohort by period table of buyer counts (``period_0`` ...); empty cells are NULL.
+
+    The job fails if buyers occur in a later period than the table has columns for.
+    """
+    late = F.raise_error(F.concat(F.lit(f"cohort_matrix has {periods} periods; found period "), F.col("period_number").cast("string")))
+    counts = counts.withColumn("period_number", F.when(F.col("period_number") < periods, F.col("period_number")).otherwise(late.cast("int")))
     wide = counts.groupBy("cohort").pivot("period_number", list(range(periods))).agg(F.first("buyers"))
     return wide.select("cohort", *[F.col(str(p)).cast("long").alias(f"period_{p}") for p in range(periods)]).orderBy("cohort")
 

@@ -482,7 +482,8 @@ def segment_lifetime_value(facts: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_id",
         F.col("_amount").alias("total_spent"),
         F.col("_rows").alias("purchase_count"),
-        F.try_divide(F.col("_amount"), F.col("_amount_n")).alias("avg_transaction"),
+        # 13 decimals, so that the mean of means is rounded once, on a value that ties survive.
+        F.try_divide(F.col("_amount").cast("decimal(18,2)"), F.col("_amount_n").cast("decimal(10,0)")).alias("avg_transaction"),
         F.datediff("_last", "_first").alias("days_active"),
     )
     base = customers_once(customers).select("customer_id", "customer_segment")
@@ -491,7 +492,7 @@ def segment_lifetime_value(facts: DataFrame, customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         exact_mean(F.sum("total_spent"), F.count("total_spent")).alias("avg_lifetime_value"),
         round_ratio(F.sum("purchase_count"), F.count("purchase_count"), 2, 0, 0).alias("avg_purchases_per_customer"),
-        F.round(F.avg(F.col("avg_transaction").cast("double")), 2).cast("decimal(22,2)").alias("avg_transaction_value"),
+        F.round(F.avg("avg_transaction"), 2).cast("decimal(22,2)").alias("avg_transaction_value"),
         round_ratio(F.sum("days_active"), F.count("days_active"), 0, 0, 0).alias("avg_days_active"),
     )
     return g.orderBy(F.col("avg_lifetime_value").desc_nulls_first(), F.col("customer_segment").asc_nulls_last())

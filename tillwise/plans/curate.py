@@ -20,6 +20,7 @@ from tillwise.functions.numeric import round_row_ratio
 from tillwise.operators.cleaning import clean_transactions
 from tillwise.operators.enrich import customer_features, master_dataset, product_features, store_features
 from tillwise.operators.features import margin_pct_expr
+from tillwise.sources.attempts import finish, finished_parts, new_attempt
 from tillwise.sources.star import Star
 
 CURATED_TABLES = ["transactions_cleaned", "customers_cleaned", "products_cleaned", "stores_cleaned", "master_dataset"]
@@ -52,16 +53,23 @@ def curated_paths(out_dir: str) -> dict[str, str]:
 
 
 def read_curated(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The five curated tables written by :func:`curate_tables`."""
-    return {name: spark.read.parquet(path) for name, path in curated_paths(out_dir).items()}
+    """The five curated tables of the last finished run of :func:`curate_tables`."""
+    last = finished_parts(spark, out_dir).orderBy(F.col("part").desc()).first()
+    if last is None:
+        raise FileNotFoundError(f"no finished run of curate_tables in {out_dir}")
+    return {name: spark.read.parquet(path) for name, path in curated_paths(f"{out_dir}/data/part={last.part}/attempt={last.attempt}").items()}
 
 
 def curate_tables(spark: SparkSession, raw: Star, out_dir: str) -> DataFrame:
     """Write the five curated tables under ``out_dir``; returns table_name, record_count.
 
-    Row counts are observed while each table is written.
+    Every run writes all tables anew. Once the last one is complete the run
+    replaces the one before for :func:`read_curated`; earlier files stay until
+    the folder's owner expires them. Row counts are observed while writing.
     """
-    paths = curated_paths(out_dir)
+    run = 1 + (finished_parts(spark, out_dir).agg(F.max("part")).first()[0] or 0)
+    attempt, folder = new_attempt(out_dir, run)
+    paths = curated_paths(folder)
     counts = {}
 
     def write(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
@@ -78,4 +86,5 @@ def curate_tables(spark: SparkSession, raw: Star, out_dir: str) -> DataFrame:
     write("products_cleaned", product_features(clean, raw.products))
     write("stores_cleaned", store_features(clean, raw.stores))
     write("master_dataset", master_dataset(clean, raw.products, raw.stores, raw.customers))
+    finish(spark, out_dir, run, attempt)
     return spark.createDataFrame([(n, counts[n]) for n in CURATED_TABLES], "table_name string, record_count bigint")

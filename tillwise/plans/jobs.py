@@ -70,9 +70,12 @@ def _clean(spark: SparkSession, folder: str) -> tuple[Star, DataFrame]:
 # Loads, sinks and suites
 
 
-def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert-if-absent load of the four tables into a fresh warehouse; control totals."""
-    wh_dir = run_folder(spark, "warehouse")
+def load_warehouse(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Insert-if-absent load of the four tables; control totals.
+
+    With ``warehouse_dir`` the load continues what that folder holds, by default it starts a fresh warehouse.
+    """
+    wh_dir = warehouse_dir or run_folder(spark, "warehouse")
     totals, inserted = _load_warehouse(spark, _star(spark, folder), wh_dir)
     REPORTED["load_warehouse"] = {"warehouse": wh_dir, "inserted": dict(inserted)}
     log.info("warehouse loaded into %s: %s", wh_dir, inserted)
