@@ -102,6 +102,14 @@ def test_rank_coding_keeps_all_widths():
         assert token_files.decode_ranks(*token_files.encode_ranks(ranks[:n]), n).tolist() == ranks[:n].tolist()
 
 
+def test_texts_that_quote_one_passage_are_not_near_copies(spark):
+    passage = words(1, 100, size=5000)
+    texts = [f"{passage} {words(50 + k, 16, size=5000)}" for k in range(40)]
+    texts.append(texts[7] + " and more")
+    classes = {r["doc_id"]: r["class_id"] for r in near_copies.find_near_copies(documents(spark, texts)).collect()}
+    assert classes == {k: k for k in range(40)} | {40: 7}
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(5)
     texts = [words(100 + k, rng.randrange(3, 150)) for k in range(25)]

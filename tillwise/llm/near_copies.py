@@ -8,9 +8,10 @@ is part of the join, so unlike texts that share a bucket never become rows.
 What remains is verified on the shingles.
 
 Large groups of copies stay cheap: every text is first compared with the lowest
-document it meets, then the lowest of each bucket with those not yet in its
-class. Only then are all pairs considered that share a bucket but no class, so
-no link between classes is lost.
+document it meets, then with a drawn member of each of its buckets. Only then
+are all pairs considered that share a bucket but no class, so no link between
+classes is lost. Texts that merely quote the same passage would be many such
+pairs; they are recognised by the shingles that no other class has.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ BANDS, ROWS = 32, 5
 STEP_HASHES, TOLERANCE = 32, 1e-6
 #: MinHash values of which one bit is compared first; they fill two 64-bit numbers.
 FIRST_BITS = 128
+#: Times that every text is compared with one drawn member of each of its buckets before all remaining pairs are.
+HUB_ROUNDS = 2
 _random = np.random.default_rng(2024)
 _FACTORS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -137,8 +140,7 @@ def verify_pairs(pairs: DataFrame, shingles: DataFrame, threshold: float) -> Dat
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
         for a, b in zip(left, right, strict=True):
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = np.concatenate([x, y])
+            both = np.concatenate([a, b])
             both.sort()
             common = int((both[1:] == both[:-1]).sum())
             found.append(common >= threshold * (len(both) - common))
@@ -154,11 +156,34 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [np.unique(shingle_hashes([text])[0]).tobytes() for text in batch["text"]]
+            sets = [np.unique(shingle_hashes([text])[0]).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("text != ''").join(wanted, "doc_id", "left_semi")
-    return texts.mapInPandas(distinct, "doc_id long, shingles binary")
+    return texts.mapInPandas(distinct, "doc_id long, shingles array<long>")
+
+
+def unsettled(waiting: DataFrame, links: DataFrame) -> DataFrame:
+    """``bucket, doc_id, component`` of the buckets in which texts of several classes meet."""
+    groups = checkpointed(connected_components(links)).withColumnRenamed("node", "doc_id")
+    named = waiting.select("bucket", "doc_id").join(groups, "doc_id", "left")
+    named = named.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return checkpointed(named.join(mixed.select("bucket"), "bucket"))
+
+
+def linkable(waiting: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Rows of ``waiting`` whose text may still link to another class, with its ``size`` and ``shared`` shingles.
+
+    Only shingles that occur in several classes can be common to a new pair.
+    Texts that have too few of them, such as those with one widespread passage
+    among words of their own, reach the threshold with nobody.
+    """
+    texts = waiting.select("doc_id", "component").distinct().join(shingles, "doc_id")
+    texts = checkpointed(texts.select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    classes = texts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    shared = texts.join(classes, "shingle", "left_semi").groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
+    return waiting.join(shared.where(F.col("shared") >= threshold * F.col("size")), "doc_id")
 
 
 def link_texts(documents: DataFrame, sketches: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -172,26 +197,28 @@ def link_texts(documents: DataFrame, sketches: DataFrame, threshold: float) -> t
     bits = hashes.select("doc_id", "bits")
     # One bit of two MinHash values agrees whenever the values do, and otherwise half of the time.
     most_apart = FIRST_BITS - least_matches(FIRST_BITS, (1 + threshold) / 2, TOLERANCE)
+    apart = sum(F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in (0, 1))
+    alike = (F.col("x.component") != F.col("y.component")) & (apart <= most_apart)
 
     def compare(pairs: DataFrame) -> DataFrame:
         return checkpointed(verify_pairs(prune_pairs(pairs, hashes, threshold), shingles, threshold).distinct())
 
+    def joined(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
+
     first = waiting.where("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("b"))
     links = compare(first.select(F.col("doc_id").alias("a"), "b"))
-    for everyone in (False, True):
-        groups = checkpointed(connected_components(links))
-        named = waiting.select("bucket", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        named = named.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        waiting = checkpointed(named.join(mixed.select("bucket"), "bucket").join(bits, "doc_id"))
-        if everyone:
-            leading = waiting
-        else:
-            leading = waiting.groupBy("bucket").agg(F.min(F.struct("doc_id", "component", "bits")).alias("x")).select("bucket", "x.*")
-        leading = leading.select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("class"), F.col("bits").alias("leader_bits"))
-        apart = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("leader_bits")[i])) for i in (0, 1))
-        pairs = waiting.join(leading, "bucket").where((F.col("doc_id") > F.col("leader")) & (F.col("component") != F.col("class")) & (apart <= most_apart))
-        links = links.unionAll(compare(pairs.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()))
+    for turn in range(HUB_ROUNDS):
+        waiting = unsettled(waiting, links)
+        texts = waiting.join(bits, "doc_id")
+        drawn = F.min_by(F.struct("doc_id", "component", "bits"), F.xxhash64("bucket", "doc_id", F.lit(turn)))
+        hubs = texts.groupBy("bucket").agg(drawn.alias("hub")).select("bucket", "hub.*")
+        links = links.unionAll(compare(joined(texts.alias("x").join(hubs.alias("y"), "bucket").where(alike))))
+    texts = checkpointed(linkable(unsettled(waiting, links), shingles, threshold).join(bits, "doc_id"))
+    most_common = F.least("x.shared", "y.shared")
+    reachable = most_common >= threshold * (F.col("x.size") + F.col("y.size") - most_common)
+    pairs = texts.alias("x").join(texts.alias("y"), "bucket").where((F.col("x.doc_id") > F.col("y.doc_id")) & reachable & alike)
+    links = links.unionAll(compare(joined(pairs)))
     return links, checkpointed(connected_components(links))
 
 
