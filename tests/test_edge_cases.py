@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tillwise.functions.text import currency_text
 from tillwise.operators import charts, customers, features, quality, reports
 from tillwise.operators.cleaning import cleaned_facts, warehouse_facts
 from tillwise.operators.cooccurrence import cross_sell_pairs
-from tillwise.operators.quantiles import exact_quantiles
+from tillwise.operators.quantiles import distinct_counts, exact_quantiles
 from tillwise.sources.warehouse import append_if_absent
 
 
@@ -98,22 +100,29 @@ def test_exact_quantiles_interpolate(spark):
     assert (row.a, row.b, row.c) == (1.75, 2.5, 3.25)
 
 
-def test_exact_quantiles_match_numpy_on_skewed_values(spark, monkeypatch):
-    import numpy as np
+@pytest.fixture
+def all_partitions(spark):
+    """Keeps every shuffle partition, so that small test tables are spread over all buckets."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
-    from tillwise.operators import quantiles
-
-    # Force the bucketed search: an outlier stretches the range so most values share a bucket.
-    monkeypatch.setattr(quantiles, "SMALL_TABLE_ROWS", 0)
 
+def test_exact_quantiles_match_numpy_on_skewed_values(spark, all_partitions):
     rng = np.random.default_rng(7)
     values = np.round(np.concatenate([rng.exponential(20, 3000), [250000.0, -90.0]]), 2)
     df = spark.createDataFrame([(float(v),) for v in values], "v double").select(F.col("v").cast("decimal(12,2)").alias("v"))
-    row = exact_quantiles(df, "v", [0.1, 0.25, 0.5, 0.9], ["a", "b", "c", "d"], buckets=16).first()
+    row = exact_quantiles(df, "v", [0.1, 0.25, 0.5, 0.9], ["a", "b", "c", "d"]).first()
     want = np.quantile(values, [0.1, 0.25, 0.5, 0.9])
     assert np.allclose([row.a, row.b, row.c, row.d], want, rtol=0, atol=1e-9)
 
 
+def test_one_huge_value_does_not_crowd_the_others_into_one_bucket(spark, all_partitions):
+    counted = distinct_counts(spark.range(8000).select(F.when(F.col("id") == 0, 10**15).otherwise(F.col("id")).alias("v")), "v")
+    sizes = [r["count"] for r in counted.groupBy("_b").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2000
+
+
 def test_iqr_fences_and_outliers(spark):
     rows = [sale(i + 1, total_amount=v) for i, v in enumerate([1, 2, 3, 4, 100])]
     out = quality.iqr_outliers(cleaned_facts(sales_frame(spark, rows))).collect()
@@ -194,6 +203,20 @@ def test_cross_sell_skips_pairs_with_null_amount(spark):
     assert (row.times_bought_together, row.combined_revenue) == (1, None)
 
 
+def test_cross_sell_tasks_hold_a_bounded_number_of_pairs(monkeypatch):
+    from tillwise.operators import cooccurrence
+
+    # Made-up baskets: each of 30 customers buys 40 products on one day.
+    lines = pd.DataFrame({"customer_id": np.repeat(np.arange(30), 40), "_day": 1, "product_id": np.tile(np.arange(40), 30), "_n": 1, "_nn": 1, "_cents": 100})
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_CHUNK", 1000)
+    whole = list(cooccurrence.cooccurrence_cells(iter([lines])))
+    monkeypatch.setattr(cooccurrence, "HELD_CELLS", 1500)
+    parts = list(cooccurrence.cooccurrence_cells(iter([lines[:500], lines[500:]])))
+    assert len(whole) == 1 and len(parts) > 1 and max(map(len, parts)) <= 1500
+    summed = pd.concat(parts).groupby(["product_1_id", "product_2_id"]).sum()
+    assert summed.equals(whole[0].groupby(["product_1_id", "product_2_id"]).sum()) and set(summed["pairs"]) == {30}
+
+
 def test_ltv_histogram_bins_and_median(spark):
     rows = [sale(1, customer_id=1, total_amount=0), sale(2, customer_id=2, total_amount=5), sale(3, customer_id=3, total_amount=10), sale(4, customer_id=4, total_amount=None)]
     cust = customers_frame(spark, [(i, f"Made-up {i}", None, None, "Standard") for i in (1, 2, 3, 4)])
@@ -211,10 +234,7 @@ def test_append_if_absent_keeps_stored_rows_and_first_new_row(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(1, "a"), (2, "c")]
 
 
-def test_large_table_paths_agree_with_small_paths(spark, monkeypatch):
-    """The bucketed rank search and the distributed boundary search give the small-path answers."""
-    from tillwise.operators import quantiles
-
+def test_scores_do_not_depend_on_the_number_of_buckets(spark, request):
     freqs = [3, 1, 1, 2, 5, 1, 2, 2, 4, 1, 3, 7, 2]
     rows, tid = [], 0
     for c, f in enumerate(freqs):
@@ -222,14 +242,9 @@ def test_large_table_paths_agree_with_small_paths(spark, monkeypatch):
             tid += 1
             rows.append(sale(tid, customer_id=700 + c, total_amount=10 * (c + 1) + i, transaction_date=f"2023-02-{1 + c:02d}"))
     facts = cleaned_facts(sales_frame(spark, rows))
-    small = sorted(tuple(r) for r in customers.rfm_scores(facts).collect())
-    small_q = exact_quantiles(facts, "total_amount", [0.1, 0.5, 0.9], ["a", "b", "c"]).first()
-    monkeypatch.setattr(quantiles, "SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(customers, "SMALL_TABLE_ROWS", 0)
-    large = sorted(tuple(r) for r in customers.rfm_scores(facts).collect())
-    large_q = exact_quantiles(facts, "total_amount", [0.1, 0.5, 0.9], ["a", "b", "c"], buckets=3).first()
-    assert small == large
-    assert tuple(small_q) == tuple(large_q)
+    one_bucket = sorted(tuple(r) for r in customers.rfm_scores(facts).collect())
+    request.getfixturevalue("all_partitions")
+    assert one_bucket == sorted(tuple(r) for r in customers.rfm_scores(facts).collect())
 
 
 def test_row_ratio_matches_wide_ratio(spark):
@@ -256,6 +271,8 @@ def test_skew_safe_join_equals_plain_join(spark):
         split = skew_safe_join(facts, profile, "k", counts, how=how, hot_share=0.1)
         plain = facts.join(profile, "k", how).select(*split.columns)
         assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        cold_side = split._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti")[1]
+        assert "isnotnull(k" in cold_side.split("Join")[0], "rows without a key reach the shuffle join"
 
 
 def test_format_report_renders_after_sorting(spark):

@@ -42,7 +42,8 @@ def skew_safe_join(
     all fact rows are hot; there are at most ``1 / hot_share`` of them, so
     their profile rows are a bounded broadcast. Hot fact rows are joined
     map-side against that broadcast; the remaining rows go through a regular
-    shuffle join, where every key holds under ``hot_share`` of the rows.
+    shuffle join, where every key holds under ``hot_share`` of the rows. Rows
+    without a key match nothing and are not joined at all.
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports 'left' and 'inner' joins")
@@ -54,9 +55,14 @@ def skew_safe_join(
         .select(key)
     )
     hot_profile = profile.join(F.broadcast(hot_keys), key, "left_semi")
-    hot_rows = facts.join(F.broadcast(hot_keys), key, "left_semi")
-    cold_rows = facts.join(F.broadcast(hot_keys), key, "left_anti")
+    keyed = facts.filter(F.col(key).isNotNull())
+    hot_rows = keyed.join(F.broadcast(hot_keys), key, "left_semi")
+    cold_rows = keyed.join(F.broadcast(hot_keys), key, "left_anti")
     out_cols = facts.columns + [c for c in profile.columns if c != key]
     hot = hot_rows.join(F.broadcast(hot_profile), key, how)
     cold = cold_rows.join(profile, key, how)
-    return hot.select(out_cols).unionByName(cold.select(out_cols))
+    joined = hot.select(out_cols).unionByName(cold.select(out_cols))
+    if how == "inner":
+        return joined
+    attributes = [F.lit(None).cast(f.dataType).alias(f.name) for f in profile.schema if f.name != key]
+    return joined.unionByName(facts.filter(F.col(key).isNull()).select("*", *attributes))

@@ -484,11 +484,6 @@ def histogram_of_counts(counted: DataFrame, value_col: str, bins: int, count_nam
     )
 
 
-def equal_width_histogram(values: DataFrame, value_col: str, bins: int, count_name: str) -> DataFrame:
-    """Equal-width histogram of the non-null values of ``value_col`` (see :func:`histogram_of_counts`)."""
-    return histogram_of_counts(distinct_counts(values, value_col), value_col, bins, count_name)
-
-
 def _sql_histogram(values_sql: str, bins: int, count_name: str, extra_sql: str, extra_name: str) -> str:
     return f"""
 vals AS ({values_sql}),

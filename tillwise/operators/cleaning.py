@@ -33,13 +33,6 @@ def first_arrival(df: DataFrame, key: str = "transaction_id", order_by: str = "i
     return arrivals.filter(F.col("_arrival") == 1).drop("_arrival")
 
 
-def removed_rows(raw: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row: ``removed_rows`` = rows of ``raw`` minus rows of ``kept``."""
-    raw_n = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    kept_n = kept.agg(F.count(F.lit(1)).alias("kept_rows"))
-    return raw_n.crossJoin(kept_n).select((F.col("raw_rows") - F.col("kept_rows")).alias("removed_rows"))
-
-
 def fill_discounts(df: DataFrame) -> DataFrame:
     """Missing ``discount_pct`` and ``discount_amount`` become 0; totals are not recomputed."""
     return df.withColumns(

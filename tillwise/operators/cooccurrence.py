@@ -40,6 +40,9 @@ PAIR_SCHEMA = "product_1_id long, product_2_id long, pairs long, valid_pairs lon
 # Upper bound of line pairs materialised in memory at once by one task.
 PAIRS_PER_CHUNK = 4_000_000
 
+# Cells that a task gathers before it adds them up, and passes them on if they stay more than half.
+HELD_CELLS = 4_000_000
+
 
 def _pairs_of_chunk(basket: np.ndarray, pid: np.ndarray, n: np.ndarray, nn: np.ndarray, cents: np.ndarray) -> pd.DataFrame:
     """Co-occurrence cells of whole baskets (rows sorted by basket, then product id)."""
@@ -89,9 +92,31 @@ def _chunks(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
     yield pdf.iloc[starts[begin] :]
 
 
+class CellSums:
+    """Co-occurrence cells summed by product pair, of which a bounded number is held."""
+
+    def __init__(self):
+        self.parts: list[pd.DataFrame] = []
+        self.rows = 0
+
+    def add(self, cells: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Take in ``cells``; yields sums that no longer fit."""
+        self.parts.append(cells)
+        self.rows += len(cells)
+        if self.rows > HELD_CELLS:
+            sums = self.sums()
+            if len(sums) > HELD_CELLS // 2:
+                yield sums
+                sums = sums.iloc[:0]
+            self.parts, self.rows = [sums], len(sums)
+
+    def sums(self) -> pd.DataFrame:
+        return pd.concat(self.parts).groupby(["product_1_id", "product_2_id"], as_index=False, sort=False).sum().astype("int64")
+
+
 def cooccurrence_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: per-task product co-occurrence cells of sorted basket rows."""
-    acc: list[pd.DataFrame] = []
+    """``mapInPandas`` body: product co-occurrence cells of sorted basket rows, mostly summed per task."""
+    held = CellSums()
     carry = None
     for pdf in batches:
         if carry is not None:
@@ -103,32 +128,26 @@ def cooccurrence_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         last = np.flatnonzero(basket != basket[-1])
         cut = int(last[-1]) + 1 if len(last) else 0
         carry = pdf.iloc[cut:]
-        ready = pdf.iloc[:cut]
-        acc.extend(_cells(ready))
-        if len(acc) > 64:
-            acc = [pd.concat(acc).groupby(["product_1_id", "product_2_id"], as_index=False, sort=False).sum()]
-    if carry is not None and not carry.empty:
-        acc.extend(_cells(carry))
-    if acc:
-        out = pd.concat(acc).groupby(["product_1_id", "product_2_id"], as_index=False, sort=False).sum()
-        yield out.astype("int64")
-
-
-def _cells(pdf: pd.DataFrame) -> list[pd.DataFrame]:
+        for cells in _cells(pdf.iloc[:cut]):
+            yield from held.add(cells)
+    if carry is not None:
+        for cells in _cells(carry):
+            yield from held.add(cells)
+    if held.rows:
+        yield held.sums()
+
+
+def _cells(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
     if pdf.empty:
-        return []
-    found = []
+        return
     for part in _chunks(pdf):
-        found.append(
-            _pairs_of_chunk(
-                _basket_codes(part),
-                part["product_id"].to_numpy(dtype=np.int64),
-                part["_n"].to_numpy(dtype=np.int64),
-                part["_nn"].to_numpy(dtype=np.int64),
-                part["_cents"].to_numpy(dtype=np.int64),
-            )
+        yield _pairs_of_chunk(
+            _basket_codes(part),
+            part["product_id"].to_numpy(dtype=np.int64),
+            part["_n"].to_numpy(dtype=np.int64),
+            part["_nn"].to_numpy(dtype=np.int64),
+            part["_cents"].to_numpy(dtype=np.int64),
         )
-    return found
 
 
 def product_pair_counts(facts: DataFrame, known: DataFrame) -> DataFrame:
@@ -149,10 +168,12 @@ def product_pair_counts(facts: DataFrame, known: DataFrame) -> DataFrame:
             F.coalesce(F.sum("total_amount"), F.lit(0)).alias("_amount"),
         )
     )
+    # A fixed number of partitions: a basket's work grows with its pairs, not with the bytes Spark would merge partitions by.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     baskets = (
         lines.withColumn("_day", F.unix_date("transaction_date"))
         .withColumn("_cents", (F.col("_amount") * 100).cast("long"))
-        .repartition("customer_id", "transaction_date")
+        .repartition(partitions, "customer_id", "transaction_date")
         .sortWithinPartitions("customer_id", "_day", "product_id")
     )
     cells = baskets.select("customer_id", "_day", "product_id", "_n", "_nn", "_cents").mapInPandas(

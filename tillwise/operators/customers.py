@@ -7,9 +7,8 @@ Scale notes:
 * The frequency score depends on each buyer's rank by (frequency,
   customer_id). Only the three boundary buyers (ranks ``floor(k (n - 1) / 4)
   + 1``, k = 1..3) are needed: each buyer's score is the number of boundaries
-  it lies above, a narrow comparison. Up to a checked number of buyers one
-  window ranks them; beyond it the boundaries are found by rank search, so no
-  task ever holds all buyers.
+  it lies above, a narrow comparison. The boundaries are found by the same rank
+  search, so no task ever holds all buyers.
 * Cohorts reduce sale lines to distinct (customer, month) pairs before the
   per-customer window, so a window partition holds at most one row per month.
 """
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_start, months_between_starts
 from tillwise.operators.cleaning import CLEAN_FACTS_SQL
-from tillwise.operators.quantiles import SMALL_TABLE_ROWS, exact_quantiles, values_at_ranks
+from tillwise.operators.quantiles import distinct_counts, exact_quantiles, values_at_ranks
 from tillwise.sources.schemas import TOTAL
 from tillwise.sources.workspace import checkpointed
 
@@ -76,34 +75,16 @@ def frequency_boundaries(rfm: DataFrame) -> list[tuple[int, int] | None]:
 
     With n buyers ranked 1..n by frequency then customer_id, boundary k is the
     buyer at rank ``floor(k (n - 1) / 4) + 1``. ``rfm`` should be a stored
-    table (it is read several times). Up to ``SMALL_TABLE_ROWS`` buyers are
-    ranked with one window; beyond that only the three boundary buyers are
-    selected: first their frequency by rank search, then their customer_id by
-    rank search within that frequency.
+    table (it is read twice).
     """
-    spark = rfm.sparkSession
     n = rfm.count()
     if n == 0:
         return [None, None, None]
     ranks = [k * (n - 1) // 4 for k in (1, 2, 3)]
-    if n <= SMALL_TABLE_ROWS:
-        order = Window.orderBy("frequency", "customer_id")
-        ranked = rfm.select("frequency", "customer_id", (F.row_number().over(order) - 1).alias("rank"))
-        found = {r["rank"]: (r["frequency"], r["customer_id"]) for r in ranked.filter(F.col("rank").isin(ranks)).collect()}
-        return [found[r] for r in ranks]
-    wanted = spark.createDataFrame([(r,) for r in sorted(set(ranks))], "rank long")
-    freq_at = {r["rank"]: r["value"] for r in values_at_ranks(rfm, "frequency", wanted).collect()}
-    freq_counts = rfm.groupBy("frequency").agg(F.count(F.lit(1)).alias("_cnt"))
-    below = {
-        f: int(freq_counts.filter(F.col("frequency") < f).agg(F.coalesce(F.sum("_cnt"), F.lit(0))).first()[0])
-        for f in set(freq_at.values())
-    }
-    within = spark.createDataFrame(
-        [(freq_at[r], r - below[freq_at[r]]) for r in sorted(set(ranks))], "frequency long, rank long"
-    )
-    cid_at = values_at_ranks(rfm.select("frequency", "customer_id"), "customer_id", within, ["frequency"]).collect()
-    by_key = {(r["frequency"], r["rank"]): r["value"] for r in cid_at}
-    return [(freq_at[r], by_key[(freq_at[r], r - below[freq_at[r]])]) for r in ranks]
+    wanted = rfm.sparkSession.range(1).select(F.explode(F.lit(ranks)).alias("rank"))
+    buyers = distinct_counts(rfm.select(F.struct("frequency", "customer_id").alias("buyer")), "buyer")
+    found = {r["rank"]: tuple(r["value"]) for r in values_at_ranks(buyers, "buyer", wanted).collect()}
+    return [found[r] for r in ranks]
 
 
 def rfm_scores(facts: DataFrame) -> DataFrame:

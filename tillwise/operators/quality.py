@@ -207,10 +207,9 @@ def iqr_outliers_approx(facts: DataFrame, col: str = "total_amount", k: float =
     they produce.
     """
     rows = checkpointed(facts.select("transaction_id", col))
-    counted = distinct_counts(rows, col)
     approx = rows.agg(F.percentile_approx(col, [0.25, 0.75], accuracy).alias("_q"))
     q = approx.select(F.col("_q")[0].cast("double").alias("_q1"), F.col("_q")[1].cast("double").alias("_q3"))
-    return _outliers(rows, _fences(counted, q, col, k), col)
+    return _outliers(rows, _fences(rows.withColumn("_n", F.lit(1)), q, col, k), col)
 
 
 IQR_OUTLIERS_SQL = f"""

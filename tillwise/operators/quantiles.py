@@ -4,20 +4,13 @@ Spark's ``percentile`` aggregate keeps every distinct value of a group in one
 buffer and finishes in a single task. Here the value at a given rank is found
 with ordinary distributed steps instead:
 
-1. count each distinct value (partial aggregation collapses repeats early)
-   and store that table; when it has at most ``SMALL_TABLE_ROWS`` rows, a
-   running sum per group over it finds the ranks directly (steps 2-4 are for
-   larger tables);
-2. cut the value range of each group into ``buckets`` equal-width buckets and
-   sum the counts per bucket - a table of at most ``buckets`` rows per group;
-3. a running sum over that small table gives each bucket's first rank, which
-   tells which bucket holds each requested rank;
-4. only the distinct values of those target buckets are sorted, each bucket in
-   its own window partition, to read off the value at the rank.
-
-Money, percent and count columns have a fixed resolution (cents, integers),
-so a bucket of width ``w`` holds at most ``w / resolution`` distinct values no
-matter how many rows the table has.
+1. count each distinct value (partial aggregation collapses repeats early) and
+   store that table in value order: Spark's range partitioning samples the
+   values, so every partition holds about as many of them, however uneven
+   their distances are. The partition is stored as the value's bucket;
+2. sum the counts per bucket, and from their running sum tell which bucket
+   holds each requested rank;
+3. only the distinct values of those buckets are sorted to read off the value.
 
 :func:`exact_quantiles` builds on this with linear interpolation at position
 ``p * (n - 1)`` of the ascending values (the ``numpy``/``quantile_cont``
@@ -33,125 +26,57 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.workspace import checkpointed
 
-BUCKETS = 4096
 
-# Distinct-value tables up to this many rows are ranked with one running sum
-# per group (one task per group); larger ones use the bucketed search.
-SMALL_TABLE_ROWS = 1_000_000
-
-
-def _join_small(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join ``left`` to a small per-group table ``right`` (one-row when ungrouped)."""
-    if keys:
-        return left.join(F.broadcast(right), keys)
-    return left.crossJoin(F.broadcast(right))
-
-
-def values_at_ranks(
-    values: DataFrame,
-    value_col: str,
-    targets: DataFrame,
-    group_cols: Sequence[str] = (),
-    buckets: int = BUCKETS,
-    store: bool = True,
-) -> DataFrame:
-    """Value at each requested 0-based rank of the ascending non-null values.
-
-    ``targets`` has ``group_cols`` and ``rank`` (few rows). ``values`` has
-    ``group_cols`` and ``value_col``; repeats count. Returns ``group_cols``,
-    ``rank`` and ``value`` for every target whose rank exists in its group.
-    ``store=False`` skips storing the distinct-value table, for inputs that
-    are themselves read from storage and cheap to read again.
-    """
-    g = list(group_cols)
-    wanted = targets.select(*g, F.col("rank").cast("long").alias("rank")).distinct()
-    present = values.select(*g, value_col).filter(F.col(value_col).isNotNull())
-    if g:
-        present = present.join(F.broadcast(wanted.select(*g).distinct()), g, "left_semi")
-    return _lookup_ranks(distinct_counts(present, value_col, g, store), value_col, wanted, g, buckets)
-
-
-def distinct_counts(values: DataFrame, value_col: str, group_cols: Sequence[str] = (), store: bool = True) -> DataFrame:
-    """Distinct non-null values per group with their multiplicity ``_n``, stored once.
+def distinct_counts(values: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-null values per group with their multiplicity ``_n`` and bucket, stored once.
 
     This is the only pass over the raw values; every later pass of the rank
     search reads this (much smaller) stored table.
     """
-    g = list(group_cols)
-    present = values.select(*g, value_col).filter(F.col(value_col).isNotNull())
-    counted = present.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    return checkpointed(counted) if store else counted
+    present = values.select(*group_cols, value_col).filter(F.col(value_col).isNotNull())
+    return in_buckets(present.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n")), value_col, group_cols)
 
 
-def _lookup_ranks(counted: DataFrame, value_col: str, wanted: DataFrame, g: list[str], buckets: int) -> DataFrame:
-    if counted.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
-        return _lookup_ranks_small(counted, value_col, wanted, g)
-    return _lookup_ranks_bucketed(counted, value_col, wanted, g, buckets)
+def in_buckets(counted: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """A table of distinct values and their multiplicity ``_n``, stored in value order with its bucket ``_b``."""
+    return checkpointed(counted.repartitionByRange(*group_cols, value_col).withColumn("_b", F.spark_partition_id()))
 
 
-def _lookup_ranks_small(counted: DataFrame, value_col: str, wanted: DataFrame, g: list[str]) -> DataFrame:
-    """Rank lookup over a distinct-value table of checked, bounded size: one running sum per group."""
-    running = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_upto", F.sum("_n").over(running))
-    hit = (F.col("rank") >= F.col("_upto") - F.col("_n")) & (F.col("rank") < F.col("_upto"))
-    joined = ranked.join(F.broadcast(wanted), g).filter(hit) if g else ranked.crossJoin(F.broadcast(wanted)).filter(hit)
-    return joined.select(*g, "rank", F.col(value_col).alias("value"))
-
-
-def _lookup_ranks_bucketed(counted: DataFrame, value_col: str, wanted: DataFrame, g: list[str], buckets: int) -> DataFrame:
-    """Rank lookup of any size: equal-width buckets, running offsets, then only target buckets sorted."""
-    v = F.col(value_col)
-    stats = counted.groupBy(*g).agg(F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi"))
-    lo = F.col("_lo").cast("double")
-    hi = F.col("_hi").cast("double")
-    bucket = (
-        F.when(hi > lo, F.least(F.floor((v.cast("double") - lo) / (hi - lo) * F.lit(buckets)), F.lit(buckets - 1)))
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
-    bucketed = _join_small(counted, stats, g).withColumn("_b", bucket).select(*g, value_col, "_n", "_b")
-
-    per_bucket = bucketed.groupBy(*g, "_b").agg(F.sum("_n").alias("_bn"))
-    running = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = per_bucket.withColumn("_end", F.sum("_bn").over(running)).withColumn("_start", F.col("_end") - F.col("_bn"))
+def values_at_ranks(counted: DataFrame, value_col: str, targets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Value at each requested 0-based rank of the ascending values; repeats count.
 
-    cond = (F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_end"))
-    target_buckets = wanted.join(offsets, g).filter(cond) if g else wanted.crossJoin(offsets).filter(cond)
-    target_buckets = target_buckets.select(*g, "rank", "_b", "_start")
+    ``counted`` is a :func:`distinct_counts` table; ``targets`` has
+    ``group_cols`` and ``rank`` (few rows). Returns ``group_cols``, ``rank`` and
+    ``value`` for every target whose rank exists in its group.
+    """
+    g = list(group_cols)
+    per_bucket = counted.groupBy(*g, "_b").agg(F.sum("_n").alias("_in"))
+    earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.withColumn("_start", F.coalesce(F.sum("_in").over(earlier), F.lit(0)))
+    inside = (F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_start") + F.col("_in"))
+    wanted = targets.select(*g, F.col("rank").cast("long").alias("rank")).distinct()
+    holding = (offsets.join(F.broadcast(wanted), g) if g else offsets.crossJoin(F.broadcast(wanted))).filter(inside)
 
-    located = bucketed.join(F.broadcast(target_buckets), g + ["_b"])
-    within = Window.partitionBy(*g, "rank").orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = located.withColumn("_upto", F.col("_start") + F.sum("_n").over(within))
+    located = counted.join(F.broadcast(holding.select(*g, "rank", "_b", "_start")), [*g, "_b"])
+    upto = Window.partitionBy(*g, "rank").orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = located.withColumn("_upto", F.col("_start") + F.sum("_n").over(upto))
     hit = (F.col("rank") >= F.col("_upto") - F.col("_n")) & (F.col("rank") < F.col("_upto"))
-    return located.filter(hit).select(*g, "rank", v.alias("value"))
+    return located.filter(hit).select(*g, "rank", F.col(value_col).alias("value"))
 
 
 def exact_quantiles(
-    df: DataFrame,
-    value_col: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    group_cols: Sequence[str] = (),
-    buckets: int = BUCKETS,
-    store: bool = True,
+    df: DataFrame, value_col: str, probs: Sequence[float], names: Sequence[str], group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value_col`` per group.
 
     Returns ``group_cols`` plus one double column per name in ``names``
-    (groups without non-null values are absent). ``store`` as in
-    :func:`values_at_ranks`.
+    (groups without non-null values are absent).
     """
-    g = list(group_cols)
-    return quantiles_of_counts(distinct_counts(df, value_col, g, store), value_col, probs, names, g, buckets)
+    return quantiles_of_counts(distinct_counts(df, value_col, group_cols), value_col, probs, names, group_cols)
 
 
 def quantiles_of_counts(
-    counted: DataFrame,
-    value_col: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    group_cols: Sequence[str] = (),
-    buckets: int = BUCKETS,
+    counted: DataFrame, value_col: str, probs: Sequence[float], names: Sequence[str], group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`exact_quantiles` over a :func:`distinct_counts` table."""
     g = list(group_cols)
@@ -171,8 +96,7 @@ def quantiles_of_counts(
         "_frac",
         F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_k0").alias("rank")), F.struct(F.lit(1).alias("side"), F.col("_k1").alias("rank")))).alias("_s"),
     ).select(*g, "_i", "_frac", F.col("_s.side").alias("_side"), F.col("_s.rank").alias("rank"))
-    wanted = sides.select(*g, "rank").distinct()
-    found = _lookup_ranks(counted, value_col, wanted, g, buckets).withColumn("value", F.col("value").cast("double"))
+    found = values_at_ranks(counted, value_col, sides, g).withColumn("value", F.col("value").cast("double"))
     paired = sides.join(F.broadcast(found), g + ["rank"]).groupBy(*g, "_i").agg(
         F.max("_frac").alias("_frac"),
         F.max(F.when(F.col("_side") == 0, F.col("value"))).alias("_v0"),

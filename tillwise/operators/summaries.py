@@ -13,7 +13,7 @@ from tillwise.functions.joins import broadcast_if_small
 from tillwise.functions.numeric import as_double_ratio, exact_mean, sql_round_ratio as R
 from tillwise.operators.cleaning import CLEAN_FACTS_SQL, CUSTOMERS_ONCE_SQL, customers_once
 from tillwise.operators.features import margin_pct_expr
-from tillwise.operators.quantiles import distinct_counts, exact_quantiles, quantiles_of_counts
+from tillwise.operators.quantiles import distinct_counts, in_buckets, quantiles_of_counts
 from tillwise.sources.schemas import TOTAL
 from tillwise.sources.workspace import checkpointed
 
@@ -88,18 +88,20 @@ DESCRIBE_SALES_SQL = _sql_describe("quantile_cont")
 def describe_sales_approx(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Like :func:`describe_sales` with approximate quartiles (rank error at most n / accuracy).
 
-    Opt-in for inputs too large for exact quartiles; count, min, max, mean and
-    std stay exact. Each quartile is a value of the column.
+    Opt-in for inputs too large for exact quartiles: a single aggregation over
+    the fact rows. Count, min, max and mean stay exact. Each quartile is a value
+    of the column.
     """
-    values = _described_values(facts)
-    counted = distinct_counts(values, "value", ["column_name"])
-    approx = values.groupBy("column_name").agg(
-        F.percentile_approx("value", QUARTILES, accuracy).alias("_q")
-    )
-    quartiles = approx.select(
-        "column_name", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(QUARTILE_NAMES)]
+    v = F.col("value")
+    described = _described_values(facts).groupBy("column_name").agg(
+        F.count(v).alias("count"),
+        as_double_ratio(F.sum(v), F.count(v)).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).cast("double").alias("min"),
+        F.max(v).cast("double").alias("max"),
+        F.percentile_approx(v, QUARTILES, accuracy).alias("_q"),
     )
-    return _ordered(_moments(counted).join(quartiles, "column_name", "left"))
+    return _ordered(described.withColumns({n: F.col("_q")[i].cast("double") for i, n in enumerate(QUARTILE_NAMES)}))
 
 
 def revenue_summary(facts: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def revenue_summary(facts: DataFrame) -> DataFrame:
             "avg_transaction"
         ),
     )
-    median = quantiles_of_counts(amounts.select("total_amount", "_n"), "total_amount", [0.5], ["median_transaction"])
+    median = quantiles_of_counts(in_buckets(amounts.select("total_amount", "_n"), "total_amount"), "total_amount", [0.5], ["median_transaction"])
     out = totals.crossJoin(F.broadcast(median))
     return out.select(
         "total_revenue",
