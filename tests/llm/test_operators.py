@@ -96,6 +96,20 @@ def test_token_files_round_trip(spark, odd, tmp_path):
         start += row["n_tokens"]
 
 
+def test_token_ids_equal_the_library_in_all_scripts():
+    """Texts of random characters, made up for the test; some are cut into words first and some are not."""
+    rng = random.Random(4)
+    ranges = [(0, 0x180), (0x300, 0x530), (0x590, 0x980), (0x2000, 0x2070), (0x3000, 0x3100), (0x4E00, 0x9FA6), (0xAC00, 0xD7A4)]
+    letters = [chr(rng.randrange(*rng.choice(ranges))) for _ in range(600)]
+    pieces = [*letters, *"aAbSsΣσİßſ'.,<|> \n\t\x1c\x85\xa0" * 12, "don't", "<|endoftext|>", "<|ENDOFTEXT|>", "🙂"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(20_000)]
+    spec = tokenizer_file("word_bpe_49k.json")
+    encoder = token_files.PieceTokenizer(spec)
+    assert 2_000 < sum(map(encoder.has_plain_words, texts)) < 18_000
+    expected = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_str(spec).encode_batch(texts, add_special_tokens=False)]
+    assert list(encoder.encode(texts)) == expected
+
+
 def test_rank_coding_keeps_all_widths():
     ranks = np.array([0, 255, 256, 65_535, 65_536, 1 << 24, (1 << 32) - 1], np.uint32)
     for n in range(len(ranks) + 1):

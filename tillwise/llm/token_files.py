@@ -9,13 +9,18 @@ control byte. The files are Parquet tables that Spark writes and reads:
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +31,8 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 #: Pieces of text whose ids a Python worker remembers.
 MEMORY_PIECES = 800_000
+#: Latin, Greek, Cyrillic, common punctuation, kana, Chinese and Korean: letters that all Unicode versions in use class alike.
+COMMON_SCRIPTS = r"\x00-\u02ff\u0391-\u03a9\u03ac-\u03ce\u0400-\u045f\u2010-\u2027\u3000-\u3029\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
 TOKENS_PER_SHARD = 8_000_000
 
 
@@ -48,33 +55,79 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return padded[starts[:, None] + np.arange(4)].view("<u4").ravel() & MASKS[lengths]
 
 
+class RememberedIds:
+    """Ids of strings as little-endian 32-bit numbers; each distinct string goes through the library once."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.memory: dict[str, bytes] = {}
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Remember the ids of all strings of all ``texts``."""
+        if len(self.memory) > MEMORY_PIECES:
+            self.memory.clear()
+        new = list(set().union(*texts) - self.memory.keys())
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), "<u4").tobytes()
+        ends = list(accumulate((4 * len(e) for e in found), initial=0))
+        self.memory.update(zip(new, (ids[a:b] for a, b in pairwise(ends)), strict=True))
+
+    def ids(self, text: list[str]) -> bytes:
+        return b"".join(map(self.memory.__getitem__, text))
+
+
 class PieceTokenizer:
     """Token ids of whole texts for tokenizers that drop white space.
 
     Such a tokenizer treats what stands between two spaces alike wherever it
-    occurs, so each distinct piece goes through the library once.
+    occurs, so texts are encoded piece by piece. Where the tokenizer lower-cases
+    texts and cuts them into words with a pattern, texts in common scripts are
+    cut first: "Word," and "word" then share one entry.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.memory: dict[str, bytes] = {}
+        self.pieces = RememberedIds(Tokenizer.from_str(tokenizer_json))
+        self.words = RememberedIds(Tokenizer.from_str(tokenizer_json))
+        self.words.tokenizer.normalizer = normalizers.Sequence([])
+        self.words.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.pattern = word_pattern(tokenizer_json)
+        specials = [re.escape(t.content) for t in self.pieces.tokenizer.get_added_tokens_decoder().values()]
+        self.unusual = re.compile("|".join([f"[^{COMMON_SCRIPTS}]|\u03a3", *specials]))  # a capital sigma depends on its place
+
+    def has_plain_words(self, text: str) -> bool:
+        """Whether cutting the lower-cased text with the pattern gives the tokenizer's own words."""
+        return bool(self.pattern) and not self.unusual.search(text) and is_normalized("NFC", text)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         for start, end in slices(texts):
-            pieces = [(text or "").split(" ") for text in texts[start:end]]
-            if len(self.memory) > MEMORY_PIECES:
-                self.memory.clear()
-            new = list(set().union(*pieces) - self.memory.keys())
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.memory.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, found, strict=True))
-            for own in pieces:
-                yield b"".join(map(self.memory.__getitem__, own))
+            cut = []
+            for text in texts[start:end]:
+                plain = self.has_plain_words(text or "")
+                cut.append((self.words, self.pattern.findall(text.lower())) if text and plain else (self.pieces, (text or "").split(" ")))
+            for kind in (self.words, self.pieces):
+                kind.learn([own for of, own in cut if of is kind])
+            for kind, own in cut:
+                yield kind.ids(own)
+
+
+def word_pattern(tokenizer_json: str) -> regex.Pattern | None:
+    """The pattern that cuts lower-cased texts into words, if that is how the tokenizer prepares them."""
+    spec = json.loads(tokenizer_json)
+    normal = (spec["normalizer"] or {}).get("normalizers", [])
+    cuts = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if [s["type"] for s in normal] != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in cuts] != ["Split", "ByteLevel"]:
+        return None
+    keeps_matches = cuts[0]["behavior"] == "Removed" and cuts[0]["invert"]
+    if not keeps_matches or normal[1]["pattern"] != {"Regex": r"\s+"} or normal[1]["content"] != " " or cuts[1]["use_regex"]:
+        return None
+    # Python's \s also holds four control characters that the tokenizer takes for symbols.
+    return regex.compile(cuts[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
 
 
 @lru_cache(maxsize=2)
