@@ -39,6 +39,8 @@ STEP_HASHES, TOLERANCE = 32, 1e-6
 FIRST_BITS = 128
 #: Times that every text is compared with one drawn member of each of its buckets before all remaining pairs are.
 HUB_ROUNDS = 2
+#: Characters that a task hashes at once; temporary arrays take many times their size.
+SLICE_CHARS = 500_000
 _random = np.random.default_rng(2024)
 _FACTORS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -78,7 +80,7 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
-            for start, end in slices(texts):
+            for start, end in slices(texts, SLICE_CHARS):
                 shingles, sizes, digests = shingle_hashes(texts[start:end])
                 hashes, used = minhashes(shingles, sizes), np.flatnonzero(sizes)
                 bands = np.full((len(hashes), BANDS), 0, np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -156,8 +158,11 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [np.unique(shingle_hashes([text])[0]).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
+            texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
+            for start, end in slices(texts, SLICE_CHARS):
+                shingles, sizes, _ = shingle_hashes(texts[start:end])
+                sets = [np.unique(own).view(np.int64) for own in np.split(shingles, np.cumsum(sizes)[:-1])]
+                yield pd.DataFrame({"doc_id": ids[start:end], "shingles": sets})
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("text != ''").join(wanted, "doc_id", "left_semi")
     return texts.mapInPandas(distinct, "doc_id long, shingles array<long>")
