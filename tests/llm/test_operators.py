@@ -143,6 +143,24 @@ def test_near_copies_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == root
 
 
+@pytest.mark.parametrize("block", [1000, 7])
+def test_links_within_a_family_of_near_copies_are_all_counted(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    texts = []
+    for k in range(30):
+        copy = words(1, 120, size=5000).split()
+        copy[4 * k] = f"new{k}"
+        copy[(k % 3) * 40 + 5] = "other"
+        texts.append(" ".join(copy))
+    texts += [words(2, 60), words(2, 60) + " end", texts[3], words(3, 60)]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    different = [k for k, t in enumerate(texts) if t not in texts[:k]]
+    expected = [sum(s != sets[k] and len(s & sets[k]) >= 0.8 * len(s | sets[k]) for s in (sets[d] for d in different)) for k in range(len(texts))]
+    found = {r["doc_id"]: r["n_links"] for r in near_copies.find_near_copies(documents(spark, texts)).collect()}
+    assert min(expected[:30]) > 8
+    assert [found[k] for k in range(len(texts))] == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (70, 70)], "a long, b long")
     found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}

@@ -12,6 +12,9 @@ document it meets, then with a drawn member of each of its buckets. Only then
 are all pairs considered that share a bucket but no class, so no link between
 classes is lost. Texts that merely quote the same passage would be many such
 pairs; they are recognised by the shingles that no other class has.
+
+Links are counted once the classes are known: all texts of a class are compared
+with each other, in blocks that return a number per text instead of the pairs.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ FIRST_BITS = 128
 HUB_ROUNDS = 2
 #: Characters that a task hashes at once; temporary arrays take many times their size.
 SLICE_CHARS = 500_000
+#: Texts and shingles in one block of a class; two blocks are compared at once, for so many shingles at a time.
+BLOCK_TEXTS, BLOCK_SHINGLES, COMPARED_SHINGLES = 1000, 1_000_000, 2048
 _random = np.random.default_rng(2024)
 _FACTORS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -192,7 +197,7 @@ def linkable(waiting: DataFrame, shingles: DataFrame, threshold: float) -> DataF
 
 
 def link_texts(documents: DataFrame, sketches: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Verified links ``a, b`` between different texts, and ``node, component`` of the texts they join."""
+    """``node, component`` of the texts that have links, and ``doc_id, n_links`` of the same texts."""
     placed = sketches.select("doc_id", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
     waiting = checkpointed(placed.join(shared.select("bucket", "leader"), "bucket"))
@@ -223,8 +228,55 @@ def link_texts(documents: DataFrame, sketches: DataFrame, threshold: float) -> t
     most_common = F.least("x.shared", "y.shared")
     reachable = most_common >= threshold * (F.col("x.size") + F.col("y.size") - most_common)
     pairs = texts.alias("x").join(texts.alias("y"), "bucket").where((F.col("x.doc_id") > F.col("y.doc_id")) & reachable & alike)
-    links = links.unionAll(compare(joined(pairs)))
-    return links, checkpointed(connected_components(links))
+    groups = checkpointed(connected_components(links.unionAll(compare(joined(pairs)))))
+    return groups, count_links(shingles, groups, threshold)
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each two of the sets have in common."""
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, total = np.unique(shingles, return_inverse=True, return_counts=True)
+    met = np.flatnonzero(total[column] > 1)
+    met = met[np.argsort(column[met], kind="stable")]
+    owner, column = owner[met], np.unique(column[met], return_inverse=True)[1]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COMPARED_SHINGLES):
+        low, high = np.searchsorted(column, [start, start + COMPARED_SHINGLES])
+        present = np.zeros((len(sets), min(COMPARED_SHINGLES, int(column[-1]) + 1 - start)), np.float32)
+        present[owner[low:high], column[low:high] - start] = 1
+        common += present @ present.T
+    return common.astype(np.int64)
+
+
+def link_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Number of links per text within one block of a class, or between two blocks."""
+    rows = rows.sort_values("doc_id", ignore_index=True)
+    common, sizes = common_shingles(rows["shingles"].tolist()), rows["shingles"].map(len).to_numpy()
+    near = common >= threshold * (sizes[:, None] + sizes - common)
+    if rows["left"].iloc[0] != rows["right"].iloc[0]:
+        block = rows["block"].to_numpy()
+        near &= block[:, None] != block
+    # Rows that repeat an id count as one text.
+    ids, first = np.unique(rows["doc_id"].to_numpy(), return_index=True)
+    near = np.logical_or.reduceat(np.logical_or.reduceat(near, first, 0), first, 1)
+    np.fill_diagonal(near, False)
+    return pd.DataFrame({"doc_id": ids, "links": near.sum(1)})
+
+
+def count_links(shingles: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id, n_links`` of every text in ``groups``: the texts that reach the threshold with it, all of them in its class."""
+    texts = shingles.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    classes = texts.groupBy("component").agg(F.count("*").alias("texts"), F.sum(F.size("shingles")).alias("total"))
+    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    classes = checkpointed(classes.select("component", "texts", blocks.alias("blocks")))
+    # Two texts make a class by their one link.
+    pairs = groups.join(classes.where("texts = 2"), "component").select(F.col("node").alias("doc_id"), F.lit(1).cast("long").alias("links"))
+    split = texts.join(classes.where("texts > 2"), "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    met = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    met = met.select("component", "left", "right", "block", "doc_id", "shingles")
+    found = met.groupBy("component", "left", "right").applyInPandas(lambda rows: link_block(rows, threshold), "doc_id long, links long")
+    return pairs.unionAll(found).groupBy("doc_id").agg(F.sum("links").alias("n_links"))
 
 
 def find_near_copies(documents: DataFrame, threshold: float = MIN_JACCARD) -> DataFrame:
@@ -232,8 +284,8 @@ def find_near_copies(documents: DataFrame, threshold: float = MIN_JACCARD) -> Da
 
     ``class_id`` is the lowest ``doc_id`` that the document reaches over links
     of at least ``threshold``; ``n_copies`` counts documents with the same
-    words, itself included, and ``n_links`` the verified links of its text to
-    different texts (documents found in one class are not compared further).
+    words, itself included, and ``n_links`` the different texts that its text
+    links to.
     Case and punctuation do not count. Documents without words, and null ids,
     are classes of their own. Rows that repeat a ``doc_id`` repeat in the result.
     """
@@ -241,9 +293,8 @@ def find_near_copies(documents: DataFrame, threshold: float = MIN_JACCARD) -> Da
     texts = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n_copies"))
     texts = checkpointed(texts)
     sketches = sketched.join(texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
-    links, groups = link_texts(documents, sketches, threshold)
-    ends = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n_links"))
-    known = texts.join(ends, "text_id", "left").join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
+    groups, linked = link_texts(documents, sketches, threshold)
+    known = texts.join(linked.withColumnRenamed("doc_id", "text_id"), "text_id", "left").join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
     known = known.select("copy_key", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
     classes = sketched.select("doc_id", "copy_key").join(known, "copy_key").select("doc_id", "class_id", "n_links", "n_copies")
     rest = documents.select(F.col("doc_id").cast("long")).join(sketched.select("doc_id").distinct(), "doc_id", "left_anti")
