@@ -143,6 +143,13 @@ def test_near_copies_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == root
 
 
+def test_first_bits_tell_unlike_texts_apart():
+    shingles, sizes, _ = near_copies.shingle_hashes([words(k, 100, size=5000) for k in range(40)])
+    bits = np.unpackbits(near_copies.first_bits(near_copies.minhashes(shingles, sizes)).view(np.uint8), axis=1)
+    apart = [(bits[a] != bits[b]).sum() for a in range(40) for b in range(a)]
+    assert 60 < np.mean(apart) < 68 and min(apart) > 32
+
+
 @pytest.mark.parametrize("block", [1000, 7])
 def test_links_within_a_family_of_near_copies_are_all_counted(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)

@@ -79,6 +79,15 @@ def minhashes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(base * a + b, starts) for a, b in zip(_FACTORS, _OFFSETS, strict=True)], 1)
 
 
+def first_bits(hashes: np.ndarray) -> np.ndarray:
+    """One bit of each of the first MinHash values, as two numbers per text.
+
+    The values are mixed before, because the high bits of a minimum are nearly always 0.
+    """
+    bits = mix(hashes[:, :FIRST_BITS].astype(np.uint64)) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
     """``doc_id, copy_key, hashes, bands, bits`` of every document with an id and a word."""
 
@@ -97,7 +106,7 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                         "copy_key": [digests[i] for i in used.tolist()],
                         "hashes": [h.tobytes() for h in hashes],
                         "bands": list(bands.view(np.int64)),
-                        "bits": list(np.packbits(hashes[:, :FIRST_BITS] >> 31 & 1, axis=1).view(np.int64)),
+                        "bits": list(first_bits(hashes)),
                     }
                 )
 
