@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import language, leaks, mixing, near_copies, personal_data, repeats, token_counts, token_files, toxicity, vectors
+from tillwise.llm import language, leaks, licences, mixing, near_copies, personal_data, repeats, token_counts, token_files, toxicity, vectors
 from tillwise.sources.workspace import run_folder
 
 
@@ -84,3 +84,10 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copy class of every document."""
     return near_copies.find_near_copies(read_table(spark, folder, "documents"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    found = licences.find_licences(read_table(spark, folder, "documents"))
+    renamed = {"n_named": "n_base", "named_licences": "base_labels", "licences": "labels"}
+    return found.withColumnsRenamed(renamed)
