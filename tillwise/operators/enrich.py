@@ -164,9 +164,11 @@ pm AS (
   SELECT product_id, product_name, category,
          CASE WHEN m < 30 THEN 'Low Margin' WHEN m < 50 THEN 'Medium Margin' ELSE 'High Margin' END AS margin_category
   FROM (SELECT *, {PRODUCT_MARGIN_SQL} AS m FROM products))
-SELECT f.transaction_id, pm.product_name, pm.category, pm.margin_category, s.store_name, s.region, s.city,
-       c.customer_segment, CASE WHEN c.customer_id IS NULL THEN NULL ELSE pc.lifetime_value END AS lifetime_value
-FROM fact f LEFT JOIN pm ON f.product_id = pm.product_id
+SELECT f.* EXCLUDE (ingest_seq), x.year, x.month, x.quarter, x.day_of_week,
+       pm.product_name, pm.category, pm.margin_category, s.store_name, s.region, s.city, c.customer_segment, CASE WHEN c.customer_id IS NULL THEN NULL ELSE pc.lifetime_value END AS lifetime_value
+FROM fact f
+JOIN (SELECT DISTINCT ingest_seq, year, month, quarter, day_of_week FROM pos_transactions) x ON x.ingest_seq = f.ingest_seq
+LEFT JOIN pm ON f.product_id = pm.product_id
 LEFT JOIN stores s ON f.store_id = s.store_id
 LEFT JOIN cust c ON f.customer_id = c.customer_id
 LEFT JOIN pc ON c.customer_id = pc.customer_id

@@ -20,12 +20,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import charts, customers, enrich, features, quality, reports, summaries
+from tillwise.operators import arrivals, charts, customers, enrich, features, forecast, growth, quality, reports, summaries
 from tillwise.operators import cleaning
+from tillwise.operators.basket_rules import basket_rules as _basket_rules
 from tillwise.operators.cleaning import cleaned_facts, fill_discounts, first_arrival, parse_dates, warehouse_facts
 from tillwise.operators.cooccurrence import cross_sell_pairs as _cross_sell_pairs
 from tillwise.plans.curate import curate_tables as _curate_tables, read_curated
 from tillwise.plans.suites import REPORT_AS_OF, chart_panels, store_results, warehouse_reports
+from tillwise.plans.validated_load import load_validated
 from tillwise.sources.csv_export import export_star_csv as _export_star_csv
 from tillwise.sources.schemas import FACT_COLUMNS
 from tillwise.sources.star import Star, read_star
@@ -47,6 +49,9 @@ REPORTED: dict[str, Any] = {}
 # Cut-off of the incremental merge job: rows that arrived earlier are stored first.
 MERGE_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
+# First day of the store traffic forecast; what was sold earlier is its history.
+FORECAST_AS_OF = dt.date(2024, 12, 1)
+
 # Customers repeat only as verbatim copies, and sale lines sharing an arrival
 # number are verbatim re-deliveries, so these columns identify whole rows.
 ROW_IDENTITY = {"customers": ["customer_id"], "pos_transactions": ["ingest_seq"]}
@@ -131,6 +136,27 @@ def append_if_absent(spark: SparkSession, folder: str, cutoff: dt.datetime = MER
     return spark.read.schema(warehouse_schema("pos_transactions")).parquet(target)
 
 
+def validated_fact_load(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the sale lines that pass every row rule and quarantine the others; one row per transaction id."""
+    target = warehouse_dir or run_folder(spark, "validated-load")
+    REPORTED["validated_fact_load"] = {"folder": target}
+    return load_validated(spark, _star(spark, folder), target)
+
+
+def restate_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every sale line as last corrected; revenue and profit per month as loaded and as restated."""
+    target = f"{run_folder(spark, 'restated')}/restated_sales"
+    REPORTED["restate_sales"] = {"folder": target}
+    restated = arrivals.restated_lines(_star(spark, folder).transactions)
+    restated.write.parquet(target)
+    return arrivals.monthly_restatement(spark.read.schema(restated.schema).parquet(target))
+
+
+def arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from sale to arrival per source file and sale month."""
+    return arrivals.arrival_lag(_star(spark, folder).transactions)
+
+
 # ---------------------------------------------------------------------------
 # Quality
 
@@ -256,11 +282,10 @@ def store_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def master_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cleaned sale line's id with its product, store and customer attributes."""
+    """Each cleaned sale line with its product, store and customer attributes."""
     star = _star(spark, folder)
-    facts = cleaning.clean_transactions(star.transactions)
-    full = enrich.master_dataset(facts, star.products, star.stores, star.customers)
-    return full.select("transaction_id", *enrich.MASTER_ATTRIBUTES)
+    facts = cleaning.clean_transactions(star.transactions).select(*FACT_COLUMNS, *cleaning.EXPORT_CALENDAR_COLUMNS)
+    return enrich.master_dataset(facts, star.products, star.stores, star.customers)
 
 
 # ---------------------------------------------------------------------------
@@ -557,3 +582,28 @@ def payment_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def margin_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-width histogram of row margin percent with the mean margin on every row."""
     return charts.margin_histogram(_clean(spark, folder)[1])
+
+
+# ---------------------------------------------------------------------------
+# Planning
+
+
+def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that make buyers likely to take another one the same day."""
+    return _basket_rules(_facts(spark, folder)[1])
+
+
+def like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year revenue growth per month of the stores that sold in both months."""
+    return growth.like_for_like_growth(_facts(spark, folder)[1])
+
+
+def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Return lines, units and refunds per product and store."""
+    star, facts = _facts(spark, folder)
+    return growth.returns_by_product(facts, star.products, star.stores)
+
+
+def store_traffic_forecast(spark: SparkSession, folder: str, as_of: dt.date = FORECAST_AS_OF) -> DataFrame:
+    """Expected sale lines per store and day for the four weeks from ``as_of`` on."""
+    return forecast.store_traffic_forecast(_facts(spark, folder)[1], as_of)
