@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -143,11 +144,40 @@ def test_near_copies_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == root
 
 
-def test_first_bits_tell_unlike_texts_apart():
+def family(size, changes):
+    """Texts of 120 words that each have ``changes`` words of their own."""
+    texts = []
+    for k in range(size):
+        copy = words(1, 120, size=5000).split()
+        for i in range(changes):
+            copy[random.Random(k).sample(range(120), changes)[i]] = f"new{k}"
+        texts.append(" ".join(copy))
+    return texts
+
+
+@pytest.mark.parametrize("block", [1000, 6])
+def test_similar_texts_below_the_threshold_do_not_become_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BUCKET_TEXTS", block)
+    texts = family(60, 2)
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(116)} for t in texts]
+    expected = [sum(len(s & t) >= 0.8 * len(s | t) for t in sets) - 1 for s in sets]
+    assert 0 < np.mean(expected) < 20
+    found = near_copies.find_near_copies(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["n_links"] for r in found] == expected
+
+    shingles, sizes, _ = near_copies.shingle_hashes(texts)
+    hashes = near_copies.mix(near_copies.minhashes(shingles, sizes).astype(np.uint64)).astype(np.uint8)
+    bucket = pd.DataFrame({"bucket": 1, "left": 0, "right": 0, "block": 0, "doc_id": range(60), "hashes": [h.tobytes() for h in hashes]})
+    assert 0 < len(near_copies.bucket_roots(bucket, 0.8)) < 60
+    whole = bucket.assign(shingles=[np.unique(own) for own in np.split(shingles, np.cumsum(sizes)[:-1])])
+    assert len(near_copies.link_block(whole, 0.8)) <= 60
+
+
+def test_unlike_texts_are_dropped_in_the_first_step():
     shingles, sizes, _ = near_copies.shingle_hashes([words(k, 100, size=5000) for k in range(40)])
-    bits = np.unpackbits(near_copies.first_bits(near_copies.minhashes(shingles, sizes)).view(np.uint8), axis=1)
-    apart = [(bits[a] != bits[b]).sum() for a in range(40) for b in range(a)]
-    assert 60 < np.mean(apart) < 68 and min(apart) > 32
+    hashes = near_copies.mix(near_copies.minhashes(shingles, sizes).astype(np.uint64)).astype(np.uint8)
+    a, b = np.triu_indices(40, 1)
+    assert not len(near_copies.may_reach(hashes[:, :32], a, b, 0.8))
 
 
 @pytest.mark.parametrize("block", [1000, 7])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = stars.select(F.col("low").alias("node")).unionAll(alone).distinct()
     named = stars.select("node", F.col("low").alias("component")).unionAll(roots.select("node", F.col("node").alias("component")))
     return named.groupBy("node").agg(F.min("component").alias("component"))
+
+
+def local_roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """The lowest of ``size`` items that each one reaches over the links ``a, b``."""
+    root = np.arange(size)
+    while True:
+        before = root.copy()
+        low = np.minimum(root[a], root[b])
+        for end in (a, b):
+            np.minimum.at(root, root[end], low)
+            np.minimum.at(root, end, low)
+        root = root[root]
+        if (root == before).all():
+            return root

@@ -1,20 +1,16 @@
 """Near-copies of documents: an n-gram Jaccard join with Bayesian pruning.
 
 Documents are sets of five-word shingles. MinHash bands bring similar texts
-into shared buckets. A candidate pair's MinHash values are compared a few at a
-time, first one bit of each, and the pair is dropped as soon as the posterior
-probability that it reaches the threshold is negligible. The first comparison
-is part of the join, so unlike texts that share a bucket never become rows.
-What remains is verified on the shingles.
-
-Large groups of copies stay cheap: every text is first compared with the lowest
-document it meets, then with a drawn member of each of its buckets. Only then
-are all pairs considered that share a bucket but no class, so no link between
-classes is lost. Texts that merely quote the same passage would be many such
-pairs; they are recognised by the shingles that no other class has.
-
-Links are counted once the classes are known: all texts of a class are compared
-with each other, in blocks that return a number per text instead of the pairs.
+into shared buckets. There the MinHash values of each two texts are compared a
+few at a time, and a pair is dropped as soon as the posterior probability that
+it reaches the threshold is negligible. What is left joins texts to candidate
+groups, and within those all texts are verified on their shingles.
+
+Both steps work on blocks of bounded size and return a row per text: the lowest
+text that it links to, and how many. Pairs stay inside a block's arrays, so a
+large family of similar texts, whether just above or just below the threshold,
+never becomes as many rows as it has pairs. Buckets that hold the same texts are
+compared once.
 """
 
 from __future__ import annotations
@@ -28,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.components import connected_components
+from tillwise.llm.components import connected_components, local_roots
 from tillwise.llm.words import hash_runs, hash_words, mix, run_starts, slices
 from tillwise.sources.workspace import checkpointed
 
@@ -38,10 +34,8 @@ MIN_JACCARD = 0.8
 BANDS, ROWS = 32, 5
 #: MinHash values compared before each decision, and the posterior probability below which a pair is dropped.
 STEP_HASHES, TOLERANCE = 32, 1e-6
-#: MinHash values of which one bit is compared first; they fill two 64-bit numbers.
-FIRST_BITS = 128
-#: Times that every text is compared with one drawn member of each of its buckets before all remaining pairs are.
-HUB_ROUNDS = 2
+#: Texts in one block of a bucket, and pairs that are compared at once.
+BUCKET_TEXTS, HELD_PAIRS = 1000, 1_000_000
 #: Characters that a task hashes at once; temporary arrays take many times their size.
 SLICE_CHARS = 500_000
 #: Texts and shingles in one block of a class; two blocks are compared at once, for so many shingles at a time.
@@ -79,17 +73,12 @@ def minhashes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(base * a + b, starts) for a, b in zip(_FACTORS, _OFFSETS, strict=True)], 1)
 
 
-def first_bits(hashes: np.ndarray) -> np.ndarray:
-    """One bit of each of the first MinHash values, as two numbers per text.
+def sketch_documents(documents: DataFrame) -> DataFrame:
+    """``doc_id, copy_key, hashes, bands`` of every document with an id and a word.
 
-    The values are mixed before, because the high bits of a minimum are nearly always 0.
+    ``hashes`` holds one byte of each MinHash value. Two bytes agree whenever
+    the values do, and otherwise once in 256 times, so no pair is dropped for it.
     """
-    bits = mix(hashes[:, :FIRST_BITS].astype(np.uint64)) & np.uint64(1)
-    return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
-
-
-def sketch_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id, copy_key, hashes, bands, bits`` of every document with an id and a word."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -104,14 +93,13 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                     {
                         "doc_id": ids[start:end][used],
                         "copy_key": [digests[i] for i in used.tolist()],
-                        "hashes": [h.tobytes() for h in hashes],
+                        "hashes": [h.tobytes() for h in mix(hashes.astype(np.uint64)).astype(np.uint8)],
                         "bands": list(bands.view(np.int64)),
-                        "bits": list(first_bits(hashes)),
                     }
                 )
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text != ''")
-    return texts.mapInPandas(sketch, "doc_id long, copy_key binary, hashes binary, bands array<long>, bits array<long>")
+    return texts.mapInPandas(sketch, "doc_id long, copy_key binary, hashes binary, bands array<long>")
 
 
 def least_matches(compared: int, threshold: float, tolerance: float) -> int:
@@ -128,43 +116,89 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
     return compared
 
 
-def prune_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` that may reach the threshold by their MinHash values."""
-    steps = [(n, least_matches(n, threshold, TOLERANCE)) for n in range(STEP_HASHES, BANDS * ROWS + 1, STEP_HASHES)]
-
-    @F.pandas_udf("boolean")
-    def may_reach(left: pd.Series, right: pd.Series) -> pd.Series:
-        keep = np.ones(len(left), bool)
-        if len(left):
-            x, y = (np.frombuffer(b"".join(s), np.uint32).reshape(len(s), -1) for s in (left, right))
-            matches = np.zeros(len(left), np.int64)
-            for n, least in steps:
-                open_pairs = np.flatnonzero(keep)
-                matches[open_pairs] += (x[open_pairs, n - STEP_HASHES : n] == y[open_pairs, n - STEP_HASHES : n]).sum(1)
-                keep &= matches >= least
-        return pd.Series(keep)
-
-    left = sketches.select(F.col("doc_id").alias("a"), F.col("hashes").alias("left"))
-    right = sketches.select(F.col("doc_id").alias("b"), F.col("hashes").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(may_reach("left", "right")).select("a", "b")
+def may_reach(hashes: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the pairs ``a, b`` of rows in ``hashes`` may reach the threshold by their MinHash values."""
+    left = np.arange(len(a))
+    matches = np.zeros(len(a), np.int64)
+    for n in range(STEP_HASHES, hashes.shape[1] + 1, STEP_HASHES):
+        step = hashes[:, n - STEP_HASHES : n]
+        matches[left] += (step[a[left]] == step[b[left]]).sum(1)
+        left = left[matches[left] >= least_matches(n, threshold, TOLERANCE)]
+    return left
+
+
+def bucket_roots(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """``a, b``: texts of some whole buckets and the lowest text that each may belong to, if it is another."""
+    group = rows[["bucket", "left", "right"]].to_numpy()
+    opens = np.flatnonzero(np.append(True, (group[1:] != group[:-1]).any(1)))
+    later = np.repeat(np.append(opens[1:], len(rows)), np.diff(np.append(opens, len(rows)))) - np.arange(len(rows)) - 1
+    hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint8).reshape(len(rows), -1)
+    block, across = rows["block"].to_numpy(), group[:, 1] != group[:, 2]
+    found = []
+    for first, last in pair_ranges(later):
+        a = np.repeat(np.arange(first, last), later[first:last])
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later[first:last]) - later[first:last], later[first:last])
+        new = ~across[a] | (block[a] != block[b])
+        a, b = a[new], b[new]
+        kept = may_reach(hashes, a, b, threshold)
+        found.append(np.stack([a[kept], b[kept]]))
+    root = local_roots(*np.concatenate([np.zeros((2, 0), np.int64), *found], 1), len(rows))
+    ids = rows["doc_id"].to_numpy()
+    return pd.DataFrame({"a": ids, "b": ids[root]})[ids != ids[root]]
+
+
+def pair_ranges(partners: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that have about ``HELD_PAIRS`` partners together."""
+    total, first = np.cumsum(partners), 0
+    while first < len(partners):
+        done = total[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(total, done + HELD_PAIRS, "right")))
+        yield first, last
+        first = last
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Sorted batches cut anew, so that rows with equal ``keys`` stay together."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = (batch[keys] == batch[keys].iloc[-1]).all(axis=1).to_numpy()
+        cut = int(np.flatnonzero(~last)[-1]) + 1 if not last.all() else 0
+        if cut or (held and (held[-1][keys].iloc[-1] != batch[keys].iloc[0]).any()):
+            yield pd.concat([*held, batch.iloc[:cut]], ignore_index=True)
+            held = []
+        held.append(batch.iloc[cut:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Rows with a number of ``blocks`` in their group, once for each two blocks that meet: ``block, left, right``."""
+    split = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    met = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
 
 
-def verify_pairs(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """Pairs whose shingle sets have a Jaccard similarity of at least ``threshold``."""
+def candidate_groups(sketches: DataFrame, threshold: float) -> DataFrame:
+    """``node, component``: texts joined by pairs that may reach the threshold."""
+    placed = sketches.select("doc_id", F.explode("bands").alias("bucket"))
+    key = F.xxhash64("doc_id")
+    texts = placed.groupBy("bucket").agg(
+        F.count("*").alias("texts"), F.min("doc_id").alias("lowest"), F.bit_xor(key).alias("mixed"), F.sum(key % 1_000_003).alias("total")
+    )
+    same = texts.where("texts > 1").groupBy("texts", "lowest", "mixed", "total").agg(F.min("bucket").alias("bucket"))
+    compared = same.select("bucket", F.ceil(F.col("texts") / BUCKET_TEXTS).cast("int").alias("blocks"))
+    members = checkpointed(placed.join(compared, "bucket"))
+    met = in_blocks(members.join(sketches.select("doc_id", "hashes"), "doc_id"))
+    keys = ["bucket", "left", "right"]
+    dealt = met.select(*keys, "block", "doc_id", "hashes").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for a, b in zip(left, right, strict=True):
-            both = np.concatenate([a, b])
-            both.sort()
-            common = int((both[1:] == both[:-1]).sum())
-            found.append(common >= threshold * (len(both) - common))
-        return pd.Series(found, dtype=bool)
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, keys):
+            yield bucket_roots(rows, threshold)
 
-    left = shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    return connected_components(checkpointed(dealt.mapInPandas(compare, "a long, b long").distinct()))
 
 
 def shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -182,65 +216,6 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInPandas(distinct, "doc_id long, shingles array<long>")
 
 
-def unsettled(waiting: DataFrame, links: DataFrame) -> DataFrame:
-    """``bucket, doc_id, component`` of the buckets in which texts of several classes meet."""
-    groups = checkpointed(connected_components(links)).withColumnRenamed("node", "doc_id")
-    named = waiting.select("bucket", "doc_id").join(groups, "doc_id", "left")
-    named = named.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return checkpointed(named.join(mixed.select("bucket"), "bucket"))
-
-
-def linkable(waiting: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """Rows of ``waiting`` whose text may still link to another class, with its ``size`` and ``shared`` shingles.
-
-    Only shingles that occur in several classes can be common to a new pair.
-    Texts that have too few of them, such as those with one widespread passage
-    among words of their own, reach the threshold with nobody.
-    """
-    texts = waiting.select("doc_id", "component").distinct().join(shingles, "doc_id")
-    texts = checkpointed(texts.select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
-    classes = texts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    shared = texts.join(classes, "shingle", "left_semi").groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
-    return waiting.join(shared.where(F.col("shared") >= threshold * F.col("size")), "doc_id")
-
-
-def link_texts(documents: DataFrame, sketches: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """``node, component`` of the texts that have links, and ``doc_id, n_links`` of the same texts."""
-    placed = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
-    waiting = checkpointed(placed.join(shared.select("bucket", "leader"), "bucket"))
-    wanted = checkpointed(waiting.select("doc_id").distinct())
-    shingles = checkpointed(shingle_sets(documents, wanted))
-    hashes = checkpointed(sketches.select("doc_id", "hashes", "bits").join(wanted, "doc_id", "left_semi"))
-    bits = hashes.select("doc_id", "bits")
-    # One bit of two MinHash values agrees whenever the values do, and otherwise half of the time.
-    most_apart = FIRST_BITS - least_matches(FIRST_BITS, (1 + threshold) / 2, TOLERANCE)
-    apart = sum(F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in (0, 1))
-    alike = (F.col("x.component") != F.col("y.component")) & (apart <= most_apart)
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        return checkpointed(verify_pairs(prune_pairs(pairs, hashes, threshold), shingles, threshold).distinct())
-
-    def joined(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
-
-    first = waiting.where("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("b"))
-    links = compare(first.select(F.col("doc_id").alias("a"), "b"))
-    for turn in range(HUB_ROUNDS):
-        waiting = unsettled(waiting, links)
-        texts = waiting.join(bits, "doc_id")
-        drawn = F.min_by(F.struct("doc_id", "component", "bits"), F.xxhash64("bucket", "doc_id", F.lit(turn)))
-        hubs = texts.groupBy("bucket").agg(drawn.alias("hub")).select("bucket", "hub.*")
-        links = links.unionAll(compare(joined(texts.alias("x").join(hubs.alias("y"), "bucket").where(alike))))
-    texts = checkpointed(linkable(unsettled(waiting, links), shingles, threshold).join(bits, "doc_id"))
-    most_common = F.least("x.shared", "y.shared")
-    reachable = most_common >= threshold * (F.col("x.size") + F.col("y.size") - most_common)
-    pairs = texts.alias("x").join(texts.alias("y"), "bucket").where((F.col("x.doc_id") > F.col("y.doc_id")) & reachable & alike)
-    groups = checkpointed(connected_components(links.unionAll(compare(joined(pairs)))))
-    return groups, count_links(shingles, groups, threshold)
-
-
 def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     """Number of shingles that each two of the sets have in common."""
     shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -258,7 +233,7 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def link_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Number of links per text within one block of a class, or between two blocks."""
+    """Per text of a block, or of two blocks, that has links: their number and the lowest text that they lead to."""
     rows = rows.sort_values("doc_id", ignore_index=True)
     common, sizes = common_shingles(rows["shingles"].tolist()), rows["shingles"].map(len).to_numpy()
     near = common >= threshold * (sizes[:, None] + sizes - common)
@@ -269,23 +244,22 @@ def link_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     ids, first = np.unique(rows["doc_id"].to_numpy(), return_index=True)
     near = np.logical_or.reduceat(np.logical_or.reduceat(near, first, 0), first, 1)
     np.fill_diagonal(near, False)
-    return pd.DataFrame({"doc_id": ids, "links": near.sum(1)})
+    links, root = near.sum(1), local_roots(*np.nonzero(near), len(ids))
+    return pd.DataFrame({"doc_id": ids, "links": links, "root": ids[root]})[links > 0]
 
 
-def count_links(shingles: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """``doc_id, n_links`` of every text in ``groups``: the texts that reach the threshold with it, all of them in its class."""
+def link_texts(shingles: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id, class_id, n_links`` of every text with links; all texts of a group are compared with each other."""
     texts = shingles.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    classes = texts.groupBy("component").agg(F.count("*").alias("texts"), F.sum(F.size("shingles")).alias("total"))
+    sizes = texts.groupBy("component").agg(F.count("*").alias("texts"), F.sum(F.size("shingles")).alias("total"))
     blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("total") / BLOCK_SHINGLES)).cast("int")
-    classes = checkpointed(classes.select("component", "texts", blocks.alias("blocks")))
-    # Two texts make a class by their one link.
-    pairs = groups.join(classes.where("texts = 2"), "component").select(F.col("node").alias("doc_id"), F.lit(1).cast("long").alias("links"))
-    split = texts.join(classes.where("texts > 2"), "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    met = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    met = in_blocks(texts.join(checkpointed(sizes.select("component", blocks.alias("blocks"))), "component"))
     met = met.select("component", "left", "right", "block", "doc_id", "shingles")
-    found = met.groupBy("component", "left", "right").applyInPandas(lambda rows: link_block(rows, threshold), "doc_id long, links long")
-    return pairs.unionAll(found).groupBy("doc_id").agg(F.sum("links").alias("n_links"))
+    found = met.groupBy("component", "left", "right").applyInPandas(lambda rows: link_block(rows, threshold), "doc_id long, links long, root long")
+    found = checkpointed(found)
+    classes = connected_components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
+    counted = found.groupBy("doc_id").agg(F.sum("links").alias("n_links"))
+    return counted.join(classes.select(F.col("node").alias("doc_id"), F.col("component").alias("class_id")), "doc_id")
 
 
 def find_near_copies(documents: DataFrame, threshold: float = MIN_JACCARD) -> DataFrame:
@@ -302,9 +276,11 @@ def find_near_copies(documents: DataFrame, threshold: float = MIN_JACCARD) -> Da
     texts = sketched.groupBy("copy_key").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n_copies"))
     texts = checkpointed(texts)
     sketches = sketched.join(texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
-    groups, linked = link_texts(documents, sketches, threshold)
-    known = texts.join(linked.withColumnRenamed("doc_id", "text_id"), "text_id", "left").join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-    known = known.select("copy_key", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
+    groups = checkpointed(candidate_groups(sketches, threshold))
+    shingles = checkpointed(shingle_sets(documents, groups.select(F.col("node").alias("doc_id"))))
+    linked = link_texts(shingles, groups, threshold).withColumnRenamed("doc_id", "text_id")
+    known = texts.join(linked, "text_id", "left")
+    known = known.select("copy_key", F.coalesce("class_id", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
     classes = sketched.select("doc_id", "copy_key").join(known, "copy_key").select("doc_id", "class_id", "n_links", "n_copies")
     rest = documents.select(F.col("doc_id").cast("long")).join(sketched.select("doc_id").distinct(), "doc_id", "left_anti")
     alone = rest.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.lit(1).cast("long").alias("n_copies"))
