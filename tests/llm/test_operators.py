@@ -245,6 +245,19 @@ def test_reordered_benchmark_passages_are_leaks(spark):
     assert [(r["doc_id"], r["item_id"], r["covered_words"], r["passages"]) for r in rows] == [(0, 5, 40, 2)]
 
 
+def test_exact_copies_of_repetitive_items_are_leaks(spark):
+    rng = random.Random(9)
+    texts = ["la " * 12, "a b " * 20] + [" ".join(rng.choices("ab", k=rng.randrange(5, 30))) for _ in range(40)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    copies = documents(spark, [f"{words(k, 8)} {t} {words(k + 99, 8)}" for k, t in enumerate(texts)])
+    found = {(r["doc_id"], r["item_id"]): r["coverage"] for r in leaks.leaked_items(copies, items).collect()}
+    assert all(found[k, k] == 1 for k in range(len(texts)))
+    for (doc, item), coverage in found.items():
+        own, other = texts[item].split(), f" {texts[doc]} "
+        runs = [i for i in range(len(own) - 4) if f" {' '.join(own[i : i + 5])} " in other]
+        assert 0.5 <= coverage <= len({i + k for i in runs for k in range(5)}) / len(own)
+
+
 def test_mixture_reaches_its_weights_and_repeats_itself(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "'same size' AS text", "if(id % 10 = 0, 'small', if(id % 10 = 1, null, 'large')) AS source")
     mixed = mixing.mix_sources(docs, {"small": 1.0, "large": 1.0})
@@ -266,18 +279,36 @@ def test_personal_data_spans(spark):
     assert set(expected.split(",")) <= set(row["spans"].split(","))
 
 
-def test_group_names_do_not_make_a_text_toxic():
+def test_group_names_do_not_make_a_text_toxic(spark):
     rng = random.Random(2)
     # Invented sentences in which insults and the name of one group occur together by chance.
     texts = [words(k, 20) + rng.choice([" idiot muslim", " idiot"]) for k in range(80)] + [words(k, 20) + rng.choice([" christian", ""]) for k in range(300)]
-    sets = [np.unique(near_copies.hash_words([t]).hashes) for t in texts]
-    toxic = np.array([1.0] * 80 + [0.0] * 300)
-    fair, plain = (toxicity.fit_classifier(sets, toxic, swap_penalty=p) for p in (100.0, 0.0))
+    labels = spark.createDataFrame([(i, int(i < 80)) for i in range(len(texts))], "doc_id long, toxic int")
+    fair, plain = (toxicity.train_toxicity(documents(spark, texts), labels, swap_penalty=p) for p in (100.0, 0.0))
     mention = ["they met a muslim neighbour"]
     assert fair.scores(mention)[0] < plain.scores(mention)[0]
     assert fair.scores(mention)[0] < 0.3 < fair.scores(["you idiot"])[0]
 
 
+def test_classifier_equals_plain_gradient_descent(monkeypatch):
+    monkeypatch.setattr(toxicity, "SLICE_TEXTS", 7)
+    rng = np.random.default_rng(5)
+    identities = [["women", "men"]]
+    keys = np.union1d(near_copies.hash_words(["women men"]).hashes, near_copies.hash_words(["a b c"]).hashes)
+    present = rng.integers(0, 2, (40, len(keys)))
+    toxic = (present @ rng.normal(size=len(keys)) + rng.normal(size=40) > 0).astype(float)
+    model = toxicity.fit_classifier(keys, np.packbits(present.astype(np.uint8), axis=1), toxic, identities, ridge=0.02, swap_penalty=0.5, steps=30)
+    swap = np.searchsorted(keys, near_copies.hash_words(["women", "men"]).hashes)
+    share = present[:, swap].mean(0).sum()
+    w, bias = np.zeros(len(keys)), 0.0
+    for _ in range(60_000):
+        miss = 1 / (1 + np.exp(-(present @ w + bias))) - toxic
+        slope = present.T @ miss / 40 + 0.02 * w
+        slope[swap] += 0.5 * share * (w[swap] - w[swap][::-1])
+        w, bias = w - 0.2 * slope, bias - 0.2 * (miss.mean() + 1e-6 * bias)
+    assert np.allclose(model.weights, w, atol=1e-3) and abs(model.bias - bias) < 1e-3
+
+
 def test_languages_on_held_out_texts(spark):
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "er"], "cc": ["ción", "ado", "que"]}
     rng = random.Random(4)
@@ -285,6 +316,9 @@ def test_languages_on_held_out_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = language.identify_languages(docs).where("held_out").join(docs, "doc_id")
     assert found.where("lang = lang_pred").count() >= 0.98 * found.count() > 0
+    signs = docs.unionByName(spark.createDataFrame([(900 + i, t, None) for i, t in enumerate(["½ ² ①", "Ⅷ 4", "1 ª"])], docs.schema))
+    unknown = {r["doc_id"]: r["lang_pred"] == "und" for r in language.identify_languages(signs).where("doc_id >= 900").collect()}
+    assert unknown == {900: True, 901: True, 902: False}
 
 
 def test_pipeline_stages_keep_the_documents_table(spark):

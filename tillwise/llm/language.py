@@ -8,12 +8,12 @@ on texts it has not seen makes its scores probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ GRAM_BITS = 16
 #: Labelled documents that the classifier is fitted on at most; gram frequencies come from all of them.
 TRAINING_DOCUMENTS = 6_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Scales relative frequencies so that a typical text has weights near one.
 FREQUENCY_SCALE = 50.0
 

@@ -92,10 +92,11 @@ class BenchmarkIndex:
         self.items = [(item_id, words) for item_id, words in self.items if len(words) >= seed_words]
         seeds = [hash_runs(words, seed_words) for _, words in self.items]
         self.index = HashIndex(np.concatenate([*seeds, np.zeros(0, np.uint64)]))
-        self.holders: dict[int, list[int]] = defaultdict(list)
+        #: Items that hold a seed, and at how many places.
+        self.holders: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, own in enumerate(seeds):
-            for key in self.index.find(np.unique(own))[1].tolist():
-                self.holders[key].append(k)
+            for key, places in zip(*np.unique(self.index.find(own)[1], return_counts=True), strict=True):
+                self.holders[int(key)].append((k, int(places)))
 
     def leaks(self, texts: list[str | None]) -> list[list[Leak]]:
         """Leaked items of every text, by item id."""
@@ -112,15 +113,16 @@ class BenchmarkIndex:
         return found
 
     def _compare(self, words: np.ndarray, at: np.ndarray, key: np.ndarray) -> list[Leak]:
-        shared = defaultdict(set)
+        shared, places = defaultdict(set), defaultdict(int)
         for k in set(key.tolist()):
-            for item in self.holders[k]:
+            for item, times in self.holders[k]:
                 shared[item].add(k)
+                places[item] += times
         found = []
         for item, keys in shared.items():
             item_id, item_words = self.items[item]
             need = self.coverage * len(item_words)
-            if len(keys) * self.seed_words < need:  # even without overlap these seeds cover too little
+            if places[item] * self.seed_words < need:  # even without overlap these seeds cover too little
                 continue
             hits = at[np.isin(key, list(keys))]
             near = np.unique(hits[:, None] + np.arange(self.seed_words))
