@@ -13,33 +13,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import leaks, mixing, near_copies, queries, toxicity
-from tillwise.sources.workspace import run_folder
+from tillwise.sources.workspace import checkpointed, run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier, trained on the ``labels`` table, does not reject."""
+    """Documents that the toxicity classifier, trained on the ``labels`` table, does not reject.
+
+    Null and empty texts score as texts without known words; rows are judged by
+    text alone, so repeated rows share one fate.
+    """
     model = toxicity.train_toxicity(docs, queries.read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < toxicity.TOXIC_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the lowest id, of each group of near-copies."""
-    classes = near_copies.find_near_copies(docs)
-    return docs.join(classes.where("doc_id != class_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One row, the first in the table, of each group of near-copies.
+
+    Rows are told apart by their place, so of rows with the same text one stays
+    whether their ids are equal, different or null. Texts without words are no
+    copies of each other and all stay.
+    """
+    place = "row"
+    while place in docs.columns:
+        place += "_"
+    placed = checkpointed(docs.withColumn(place, F.monotonically_increasing_id()))
+    classes = near_copies.find_near_copies(placed.select(F.col(place).alias("doc_id"), "text"))
+    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias(place))
+    return placed.join(copies, place, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the ``benchmark`` table."""
+    """Documents that hold no item of the ``benchmark`` table; null and empty texts hold none."""
     return docs.where(~leaks.is_leaked(F.col("text"), queries.read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated to the sources' target weights, in a random order."""
+    """Documents repeated to the sources' target weights, in a random order.
+
+    Documents without source have no target weight and are left out.
+    """
     return mixing.mix_sources(docs)
 
 
 def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place, length and checksum of each document's ids in the token files."""
+    """Place, length and checksum of each document's ids in the token files.
+
+    Every row has its own place: repeated ones follow each other, those without
+    id come first, and null and empty texts hold the end id alone.
+    """
     return queries.stored_tokens(docs)
 
 

@@ -113,8 +113,13 @@ def test_token_ids_equal_the_library_in_all_scripts():
 
 def test_rank_coding_keeps_all_widths():
     ranks = np.array([0, 255, 256, 65_535, 65_536, 1 << 24, (1 << 32) - 1], np.uint32)
-    for n in range(len(ranks) + 1):
-        assert token_files.decode_ranks(*token_files.encode_ranks(ranks[:n]), n).tolist() == ranks[:n].tolist()
+    sizes = np.array([*range(len(ranks) + 1), 0, 4])
+    listed = np.concatenate([ranks[:n] for n in sizes])
+    control, data = token_files.encode_ranks(listed, sizes)
+    assert token_files.decode_ranks(control, data, sizes).tolist() == listed.tolist()
+    for n, own, values in zip(sizes.tolist(), control, data, strict=True):
+        assert len(own) == -(-n // 4)
+        assert token_files.decode_ranks([own], [values], np.array([n])).tolist() == ranks[:n].tolist()
 
 
 def test_texts_that_quote_one_passage_are_not_near_copies(spark):
@@ -321,10 +326,29 @@ def test_languages_on_held_out_texts(spark):
     assert unknown == {900: True, 901: True, 902: False}
 
 
-def test_pipeline_stages_keep_the_documents_table(spark):
+def test_pipeline_stages_keep_the_documents_table(spark, odd, tmp_path):
     names = [name for name, _ in corpus_pipeline.STAGES]
     assert names == ["toxicity", "near copies", "benchmark leaks", "source mixing", "token files"]
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES[:1] + corpus_pipeline.STAGES[2:4]:
-        assert stage(spark, docs, folder).columns == docs.columns
+    named = odd.withColumns({"row": F.lit("x"), "row_": F.lit(None).cast("string")})
+    rows = {"toxicity": 10, "near copies": 8, "benchmark leaks": 10}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        result = stage(spark, named, folder)
+        assert result.columns == named.columns
+        assert result.count() == rows.get(name, result.count())
+        assert stage(spark, named.limit(0), folder).count() == 0
+    assert corpus_pipeline.store_token_ids(spark, named, folder).count() == 10
+
+
+def test_one_of_several_copies_stays_whatever_their_ids(spark):
+    texts = [(1, words(1, 40)), (1, words(1, 40)), (None, words(1, 40) + " end"), (None, words(2, 40)), (1, words(2, 40)), (1, words(3, 40)), (2, None), (2, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert kept.count() == 5
+    assert {r["text"] for r in kept.where("text IS NOT NULL").select(F.substring("text", 1, 20).alias("text")).collect()} == {words(k, 40)[:20] for k in (1, 2, 3)}
+
+
+def test_pipeline_runs_from_documents_to_token_files(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    result = corpus_pipeline.run(spark, folder)
+    assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+    assert 0 < result.select("doc_id").distinct().count() < spark.read.parquet(f"{folder}/documents.parquet").count()

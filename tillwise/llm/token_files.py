@@ -21,6 +21,7 @@ from unicodedata import is_normalized
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,29 +31,50 @@ from tillwise.llm.words import slices
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 #: Pieces of text whose ids a Python worker remembers.
-MEMORY_PIECES = 800_000
+MEMORY_PIECES = 400_000
 #: Latin, Greek, Cyrillic, common punctuation, kana, Chinese and Korean: letters that all Unicode versions in use class alike.
 COMMON_SCRIPTS = r"\x00-\u02ff\u0391-\u03a9\u03ac-\u03ce\u0400-\u045f\u2010-\u2027\u3000-\u3029\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
 TOKENS_PER_SHARD = 8_000_000
+#: Ids that are coded at once; a longer document is coded alone.
+HELD_IDS = 1_000_000
+TOKENS = "doc_id long, ids binary, counts binary"
 
 
-def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of frequency ranks."""
+def encode_ranks(ranks: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control bytes and data bytes of each document, whose ``sizes`` cut the frequency ranks of all."""
     ranks = ranks.astype("<u4")
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-len(ranks) % 4 + len(ranks), np.uint8)
-    codes[: len(ranks)] = extra
-    control = codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
+    groups = -(-sizes // 4)
+    codes = np.zeros(4 * int(groups.sum()), np.uint8)
+    codes[places_in_groups(sizes, groups)] = extra
+    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return control.sum(1, dtype=np.uint8).tobytes(), data.tobytes()
+    ends = np.append(0, np.cumsum(extra + np.int64(1)))[np.cumsum(sizes)]
+    return cut(control.tobytes(), np.cumsum(groups)), cut(data.tobytes(), ends)
 
 
-def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` ranks that ``encode_ranks`` stored."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
+def decode_ranks(control: list[bytes], data: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """The frequency ranks of all documents that ``encode_ranks`` stored, one after another."""
+    groups = np.array(list(map(len, control)), np.int64)
+    lengths = LENGTHS[np.frombuffer(b"".join(control), np.uint8)].ravel()[places_in_groups(sizes, groups)]
     starts = np.cumsum(lengths) - lengths
-    padded = np.frombuffer(data + b"\0\0\0", np.uint8)
-    return padded[starts[:, None] + np.arange(4)].view("<u4").ravel() & MASKS[lengths]
+    padded = np.frombuffer(b"".join([*data, b"\0\0\0\0"]), np.uint8)
+    return np.lib.stride_tricks.sliding_window_view(padded, 4)[starts].view("<u4").ravel() & MASKS[lengths]
+
+
+def places_in_groups(sizes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Places of all ids if each document starts a new group of four."""
+    return np.arange(int(sizes.sum())) + np.repeat(4 * (np.cumsum(groups) - groups) - np.cumsum(sizes) + sizes, sizes)
+
+
+def cut(joined: bytes, ends: np.ndarray) -> list[bytes]:
+    return [joined[a:b] for a, b in pairwise([0, *ends.tolist()])]
+
+
+def parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive documents with about ``HELD_IDS`` ids together."""
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // HELD_IDS)) + 1
+    yield from (slice(a, b) for a, b in pairwise([0, *edges.tolist(), len(sizes)]) if a < b)
 
 
 class RememberedIds:
@@ -137,32 +159,39 @@ def worker_tokenizer(tokenizer_json: str) -> PieceTokenizer:
 
 
 def tokenize(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """``doc_id, ids`` with the ids as little-endian 32-bit numbers, ``end_id`` last; null texts count as empty."""
+    """``doc_id, ids, counts`` with the ids as little-endian 32-bit numbers, ``end_id`` last; null texts count as empty.
+
+    Each task adds a row without ``ids`` that says how often every id occurred,
+    as 64-bit numbers.
+    """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, end = worker_tokenizer(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        total = np.zeros(end_id + 1, np.int64)
         for batch in batches:
             ids = [own + end for own in tokenizer.encode(batch["text"].tolist())]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids})
+            found = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
+            found[: len(total)] += total
+            total = found
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids, "counts": None})
+        yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "ids": [None], "counts": [total.tobytes()]})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, TOKENS)
 
 
-def id_frequencies(tokens: DataFrame) -> list[int]:
-    """Ids that occur, the most frequent first; there are at most as many as the tokenizer has."""
+def id_frequencies(tokens: DataFrame) -> tuple[list[int], int]:
+    """Ids that occur, the most frequent first, at most as many as the tokenizer has; and how many ids there are in all."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1, np.int64)
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
-                own[: len(total)] += total
-                total = own
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"id": used, "n": total[used]})
+            for counts in batch["counts"]:
+                total = np.frombuffer(counts, np.int64)
+                used = np.flatnonzero(total)
+                yield pd.DataFrame({"id": used, "n": total[used]})
 
-    counted = tokens.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    return [r["id"] for r in sorted(counted.collect(), key=lambda r: (-r["n"], r["id"]))]
+    counts = tokens.select("counts").where("counts IS NOT NULL")
+    rows = counts.mapInPandas(add, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    return [r["id"] for r in sorted(rows, key=lambda r: (-r["n"], r["id"]))], sum(r["n"] for r in rows)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, end_id: int = 1, tokens_per_shard: int = TOKENS_PER_SHARD) -> None:
@@ -174,30 +203,25 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
     """
     spark = documents.sparkSession
     tokenize(documents, tokenizer_json, end_id).write.option("compression", "zstd").parquet(f"{folder}/tokens")
-    tokens = spark.read.schema("doc_id long, ids binary").parquet(f"{folder}/tokens")
-    by_rank = id_frequencies(tokens)
+    tokens = spark.read.schema(TOKENS).parquet(f"{folder}/tokens")
+    by_rank, size = id_frequencies(tokens)
     spark.createDataFrame(list(enumerate(by_rank)), "rank int, id long").coalesce(1).write.parquet(f"{folder}/vocabulary")
     rank_of = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
 
-    size = tokens.agg(F.coalesce(F.sum(F.octet_length("ids")), F.lit(0))).first()[0] // 4
-    shards = max(1, -(-size // tokens_per_shard))
-    cuts = tokens.approxQuantile("doc_id", [k / shards for k in range(1, shards)], 0.1 / shards) if shards > 1 else []
-    edges = F.array(*[F.lit(int(c)) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<long>")
-    shard = F.coalesce(F.size(F.filter(edges, lambda edge: edge <= F.col("doc_id"))), F.lit(0))
-    placed = tokens.withColumn("shard", F.when(F.col("doc_id").isNull(), 0).otherwise(shard))
-    ordered = placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "doc_id", F.xxhash64("ids"))
+    stored = tokens.select("doc_id", "ids").where("ids IS NOT NULL")
+    ordered = stored.repartitionByRange(max(1, -(-size // tokens_per_shard)), "doc_id").sortWithinPartitions("doc_id", F.xxhash64("ids"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = 0
+        before, shard = 0, TaskContext.get().partitionId()
         for batch in batches:
-            rows = []
-            for doc, ids, own_shard in zip(batch["doc_id"], batch["ids"], batch["shard"], strict=True):
-                ranks = rank_of[np.frombuffer(ids, "<u4")]
-                rows.append((doc, before, len(ranks), *encode_ranks(ranks), own_shard))
-                before += len(ranks)
-            out = pd.DataFrame(rows, columns=["doc_id", "offset", "n_tokens", "control", "data", "shard"])
-            yield out.astype({"doc_id": "Int64"})
+            lengths = batch["ids"].map(len).to_numpy(np.int64) // 4
+            for part in parts(lengths):
+                sizes = lengths[part]
+                control, data = encode_ranks(rank_of[np.frombuffer(b"".join(batch["ids"].iloc[part]), "<u4")], sizes)
+                out = {"doc_id": batch["doc_id"].iloc[part].astype("Int64"), "offset": before + np.cumsum(sizes) - sizes, "n_tokens": sizes}
+                before += int(sizes.sum())
+                yield pd.DataFrame(out).assign(control=control, data=data, shard=shard)
 
     coded = ordered.mapInPandas(encode, "doc_id long, offset long, n_tokens long, control binary, data binary, shard int")
     coded.write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/ids")
@@ -215,12 +239,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = [
-                by_rank[decode_ranks(control, data, n)].tobytes()
-                for control, data, n in zip(batch["control"], batch["data"], batch["n_tokens"], strict=True)
-            ]
-            out = batch[["doc_id", "offset", "n_tokens", "shard"]].astype({"doc_id": "Int64"})
-            yield out.assign(ids_crc32=[zlib.crc32(x) for x in ids], ids=ids)
+            for part in parts(batch["n_tokens"].to_numpy(np.int64)):
+                own = batch.iloc[part]
+                sizes = own["n_tokens"].to_numpy(np.int64)
+                ids = by_rank[decode_ranks(own["control"].tolist(), own["data"].tolist(), sizes)]
+                listed = cut(ids.tobytes(), 4 * np.cumsum(sizes))
+                out = own[["doc_id", "offset", "n_tokens", "shard"]].astype({"doc_id": "Int64"})
+                yield out.assign(ids_crc32=list(map(zlib.crc32, listed)), ids=listed)
 
     decoded = stored.mapInPandas(decode, "doc_id long, offset long, n_tokens long, shard int, ids_crc32 long, ids binary")
     totals = stored.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
