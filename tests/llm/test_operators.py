@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pandas as pd
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -111,6 +113,13 @@ def test_token_ids_equal_the_library_in_all_scripts():
     assert list(encoder.encode(texts)) == expected
 
 
+def test_written_out_pattern_cuts_common_texts_alike():
+    pattern = r"'s|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+"
+    common = re.compile(f"[{token_files.COMMON_SCRIPTS}]")
+    text = " ".join(c + "a" + c for c in map(chr, range(0xD800)) if common.match(c)) + " it's 12"
+    assert token_files.in_common_scripts(pattern).findall(text) == regex.findall(pattern, text)
+
+
 def test_rank_coding_keeps_all_widths():
     ranks = np.array([0, 255, 256, 65_535, 65_536, 1 << 24, (1 << 32) - 1], np.uint32)
     sizes = np.array([*range(len(ranks) + 1), 0, 4])

@@ -15,7 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, islice, pairwise
 from unicodedata import is_normalized
 
 import numpy as np
@@ -88,8 +88,8 @@ class RememberedIds:
 
     def learn(self, texts: list[list[str]]) -> None:
         """Remember the ids of all strings of all ``texts``."""
-        if len(self.memory) > MEMORY_PIECES:
-            self.memory.clear()
+        if len(self.memory) > MEMORY_PIECES:  # frequent strings are met early, so the first half stays
+            self.memory = dict(islice(self.memory.items(), MEMORY_PIECES // 2))
         new = list(set().union(*texts) - self.memory.keys())
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(e.ids for e in found), "<u4").tobytes()
@@ -138,7 +138,7 @@ class PieceTokenizer:
                 yield kind.ids(own)
 
 
-def word_pattern(tokenizer_json: str) -> regex.Pattern | None:
+def word_pattern(tokenizer_json: str) -> re.Pattern | regex.Pattern | None:
     """The pattern that cuts lower-cased texts into words, if that is how the tokenizer prepares them."""
     spec = json.loads(tokenizer_json)
     normal = (spec["normalizer"] or {}).get("normalizers", [])
@@ -149,7 +149,29 @@ def word_pattern(tokenizer_json: str) -> regex.Pattern | None:
     if not keeps_matches or normal[1]["pattern"] != {"Regex": r"\s+"} or normal[1]["content"] != " " or cuts[1]["use_regex"]:
         return None
     # Python's \s also holds four control characters that the tokenizer takes for symbols.
-    return regex.compile(cuts[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+    return in_common_scripts(cuts[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+
+
+def in_common_scripts(pattern: str) -> re.Pattern | regex.Pattern:
+    """A pattern for texts in common scripts with its character properties written out, which is twice as fast to match.
+
+    That needs all properties to stand in brackets, as ``[\\p{L}]`` does.
+    """
+    if r"\p" in regex.sub(r"\[[^\]]*\]", "", pattern):
+        return regex.compile(pattern)
+    common = re.compile(f"[{COMMON_SCRIPTS}]")
+    letters = "".join(c for c in map(chr, range(0xD800)) if common.match(c))
+
+    def ranges(name: regex.Match) -> str:
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for own in regex.findall(f"{name[0]}+", letters) for run in consecutive(own))
+
+    return re.compile(regex.sub(r"\\p\{\w+\}", ranges, pattern))
+
+
+def consecutive(characters: str) -> Iterator[str]:
+    """Runs of neighbouring code points."""
+    edges = np.flatnonzero(np.diff(np.frombuffer(characters.encode("utf-32-le"), np.uint32)) != 1) + 1
+    yield from (characters[a:b] for a, b in pairwise([0, *edges.tolist(), len(characters)]))
 
 
 @lru_cache(maxsize=2)
