@@ -12,8 +12,8 @@ from tests.rows import sale, sales_frame
 from tillwise.operators.cleaning import warehouse_facts
 from tillwise.plans.curate import curate_tables, read_curated
 from tillwise.sources.csv_export import export_star_csv
-from tillwise.sources.star import csv_reader, read_star
-from tillwise.sources.warehouse import load_warehouse
+from tillwise.sources.star import csv_reader, read_star, read_table
+from tillwise.sources.warehouse import drop_stored, load_warehouse
 from tillwise.streaming import fact_stream
 
 
@@ -133,3 +133,28 @@ def test_load_continues_after_a_first_load_that_stored_nothing(spark, tmp_path):
     for expected in (star.transactions.select("transaction_id").distinct().count(), 0):
         _, inserted = load_warehouse(spark, star, str(tmp_path / "warehouse"))
         assert dict(inserted)["pos_transactions"] == expected
+
+
+def test_a_large_csv_file_is_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    lines = [f"{i},Product {i},Food,1.00,2.00" for i in range(20_000)]
+    header = "product_id,product_name,category,unit_cost,unit_price"
+    for name, more in (("plain", '7,"Say ""hi"", please",Food,1.00,2.00'), ("broken", '7,"two\nlines",Food,1.00,2.00')):
+        (tmp_path / name / "products").mkdir(parents=True)
+        (tmp_path / name / "products" / "all.csv").write_text("\n".join([header, *lines, more]) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        plain, broken = (read_table(spark, str(tmp_path / name), "products", "csv") for name in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 3 and broken.rdd.getNumPartitions() == 1
+        assert plain.where("product_name = 'Say \"hi\", please'").count() == 1 and plain.count() == 20_001
+        assert broken.where("product_name = 'two\nlines'").count() == 1 and broken.count() == 20_001
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_a_load_shuffles_no_stored_keys(spark):
+    stored, batch = spark.range(1_000_000), spark.range(999_990, 1_000_010)
+    fresh = drop_stored(batch, stored, "id")
+    assert fresh.count() == 10
+    plan = fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "strategy=broadcast" in plan

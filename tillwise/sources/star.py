@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.sources.schemas import RAW_SCHEMAS
 
@@ -61,16 +62,32 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     if fmt == "parquet":
         return reader.parquet(table_path(folder, name, "parquet"))
     if fmt == "csv":
-        return csv_reader(spark, name).csv(os.path.join(folder, name))
+        path = os.path.join(folder, name)
+        return csv_reader(spark, name, has_line_breaks(spark, path)).csv(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def csv_reader(spark: SparkSession, name: str):
-    """CSV reader for one raw table: header line, declared schema, empty field as null."""
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of the CSV files at ``path`` holds a line break.
+
+    Such a record has a line with an odd number of quotes, because quotes within
+    a field are doubled. The search reads plain lines in parallel and stops at
+    the first hit.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def csv_reader(spark: SparkSession, name: str, line_breaks: bool = True):
+    """CSV reader for one raw table: header line, declared schema, empty field as null.
+
+    Files in which fields may hold ``line_breaks`` are read whole, one per task;
+    others are split, so that one large file is read by many tasks.
+    """
     return (
         spark.read.schema(RAW_SCHEMAS[name])
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
