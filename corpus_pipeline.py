@@ -50,7 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated to the sources' target weights, in a random order.
 
-    Documents without source have no target weight and are left out.
+    Documents without source are a source of their own.
     """
     return mixing.mix_sources(docs)
 
