@@ -251,6 +251,22 @@ def test_repeats_equal_brute_force(spark):
         assert found[i]["kept_text"] == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def test_common_minimisers_are_divided():
+    rng, size = np.random.default_rng(6), 13
+    hashes = rng.integers(0, 2**64, 40, np.uint64)
+    drawn = rng.choice(40, 20_000, p=np.arange(1, 41) / 820)
+    order, whole = hashes[drawn] >> np.uint64(1), np.ones(20_000 - size + 1, bool)
+    shares = np.full(1 << 20, repeats.COUNTED_SHARE)
+    np.add.at(shares, (hashes[drawn] >> repeats.CELL_SHIFT).astype(int), 1 / len(drawn))
+    least = repeats.sliding_min(order, size)
+    keys = repeats.window_keys(order, least, whole, size, shares, 0.01)
+    assert np.unique(least, return_counts=True)[1].max() > 0.1 * len(whole)
+    assert np.unique(keys, return_counts=True)[1].max() < 0.03 * len(whole)
+    key_of = {}
+    for i, key in enumerate(keys.tolist()):
+        assert key_of.setdefault(frozenset(drawn[i : i + size].tolist()), key) == key
+
+
 def test_reordered_benchmark_passages_are_leaks(spark):
     item = words(11, 40).split()
     texts = [" ".join([*words(1, 50).split(), *item[20:], "between", *item[:20]]), " ".join(item[:12]) + words(3, 60), "None"]
@@ -293,6 +309,33 @@ def test_personal_data_spans(spark):
     assert set(expected.split(",")) <= set(row["spans"].split(","))
 
 
+def test_credentials_are_found_by_what_surrounds_them(spark):
+    rng = random.Random(8)
+
+    def drawn(n, letters="0123456789abcdef"):
+        return "".join(rng.choices(letters, k=n))
+
+    # Keys, revisions and names drawn or made up for the test.
+    true = [f'so token = "{drawn(40)}" und' for _ in range(30)] + [f"API_KEY={drawn(32, 'abcdefghijkXYZ0123456789')}" for _ in range(10)] + [f"see ghp_{drawn(36)} there" for _ in range(5)]
+    false = [f"commit {drawn(40)} mends it" for _ in range(30)] + [f"/files/summer-holiday-pictures-{y}" for y in range(2000, 2010)] + ["key " + "a1" * 2000, "id 123e4567-e89b-12d3-a456-426614174000"]
+    rows = personal_data.find_personal_data(documents(spark, true + false)).orderBy("doc_id").collect()
+    assert [r["n_added"] for r in rows] == [1] * len(true) + [0] * len(false)
+    start = true[0].index('"') + 1
+    assert rows[0]["spans"] == f"credential:{start}:{start + 40}" and rows[0]["n_spans"] == 1
+
+
+def test_reliabilities_of_labelers_are_recovered():
+    rng = np.random.default_rng(4)
+    hit, slip, silent = np.array([0.95, 0.8, 0.7]), np.array([0.1, 0.3, 0.05]), 0.2
+    truth = rng.random(20_000) < 0.4
+    votes = (rng.random((len(truth), 3)) < np.where(truth[:, None], hit, slip)).astype(int)
+    votes[rng.random(votes.shape) < silent] = 2
+    rows, counts = np.unique(votes, axis=0, return_counts=True)
+    chance, found_hit, found_slip = personal_data.labeler_reliability(rows, counts.astype(float), rounds=500)
+    assert np.abs(found_hit - hit).max() < 0.05 and np.abs(found_slip - slip).max() < 0.05
+    assert abs(chance @ counts / len(truth) - 0.4) < 0.03
+
+
 def test_group_names_do_not_make_a_text_toxic(spark):
     rng = random.Random(2)
     # Invented sentences in which insults and the name of one group occur together by chance.

@@ -6,8 +6,10 @@ together, packed as one string, to the minimiser's bucket. There all windows
 are sorted, and equal ones learn which document has them first. Documents then
 lose the words of every window that an earlier document has.
 
-Very frequent words become minimisers only of windows that hold nothing else,
-so no bucket collects a large part of the corpus. Strings that repeat within a
+Very frequent words become minimisers only of windows that hold nothing else.
+Where a minimiser is still so common that its windows would fill several
+buckets, they are divided by their next-lowest words as well. Equal windows
+agree on these, and no bucket collects a large part of the corpus. Strings that repeat within a
 block of documents are sent once. Blocks also carry their documents' texts to
 the last step, which needs no join with the input.
 """
@@ -31,6 +33,10 @@ BLOCK_CHARS = 12_000_000
 WORDS_PER_BUCKET = 300_000
 #: A word is frequent if its hash cell holds more than this share of all words.
 FREQUENT_SHARE = 1e-4
+#: Hash cells with a smaller share of the words are taken to hold this much.
+COUNTED_SHARE = 1e-5
+#: Windows are divided by further words until a key is expected to have at most this many buckets' worth of them.
+BUCKETS_PER_KEY = 4
 CELL_SHIFT = np.uint64(44)
 #: Longest chain of windows in one string; text that repeats itself is cut into equal strings.
 WINDOWS_PER_STRING = 32
@@ -39,8 +45,8 @@ NO_ID = np.iinfo(np.int64).min
 PACKED = "key long, block long, entries binary, low binary, high binary, texts binary, members binary"
 
 
-def frequent_cells(documents: DataFrame) -> tuple[np.ndarray, int]:
-    """Hash cells of the frequent words, and the number of words in all texts.
+def common_cells(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hash cells of common words with their shares of all words, and the number of words in all texts.
 
     A cell above the share in the corpus is above it in some task, so tasks
     report only such cells.
@@ -53,20 +59,49 @@ def frequent_cells(documents: DataFrame) -> tuple[np.ndarray, int]:
             for start, end in slices(texts):
                 words = hash_words([t.encode() if t else b"" for t in texts[start:end]], SPACED_WORDS)
                 total += np.bincount((words.hashes >> CELL_SHIFT).astype(np.int64), minlength=len(total))
-        high = np.flatnonzero(total > total.sum() * FREQUENT_SHARE)
+        high = np.flatnonzero(total > total.sum() * COUNTED_SHARE)
         yield pd.DataFrame({"cell": np.append(high, -1), "n": np.append(total[high], total.sum())})
 
     counted = documents.select("text").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     words = (counted.where("cell = -1").first() or {"n": 0})["n"]
-    rows = counted.where((F.col("cell") >= 0) & (F.col("n") > words * FREQUENT_SHARE)).collect()
-    return np.array([r["cell"] for r in rows], np.int64), words
+    rows = counted.where((F.col("cell") >= 0) & (F.col("n") > words * COUNTED_SHARE)).collect()
+    return np.array([r["cell"] for r in rows], np.int64), np.array([r["n"] for r in rows], float) / max(1, words), words
+
+
+def window_keys(order: np.ndarray, least: np.ndarray, whole: np.ndarray, size: int, shares: np.ndarray, crowd: float) -> np.ndarray:
+    """Key of each whole window: its lowest word, with as many of the next-lowest as keep keys small.
+
+    ``crowd`` is the share of all windows that one key may have; what a key has
+    is estimated from the ``shares`` of its words.
+    """
+
+    def held(values: np.ndarray) -> np.ndarray:
+        return np.minimum(1, size * shares[(values << np.uint64(1) >> CELL_SHIFT).astype(np.int64)])
+
+    keys, none = least.copy(), np.uint64(2**64 - 1)
+    at = np.flatnonzero(whole)
+    expected = held(least[at])
+    at, expected = at[expected > crowd], expected[expected > crowd]
+    last = least[at]
+    while len(at):
+        following = np.full(len(at), none)
+        for step in range(size):
+            word = order[at + step]
+            np.minimum(following, np.where(word > last, word, none), out=following)
+        further = following != none
+        at, last = at[further], following[further]
+        expected = expected[further] * held(last)
+        keys[at] = mix(keys[at] + last)
+        crowded = expected > crowd
+        at, last, expected = at[crowded], last[crowded], expected[crowded]
+    return keys
 
 
 class Block:
     """Super-k-mers of some documents, each distinct string once."""
 
-    def __init__(self, size: int, frequent: np.ndarray, buckets: int):
-        self.size, self.frequent, self.buckets = size, frequent, buckets
+    def __init__(self, size: int, shares: np.ndarray, buckets: int):
+        self.size, self.shares, self.buckets = size, shares, buckets
         self.strings: dict[bytes, int] = {}
         self.texts: list[bytes] = []
         self.ids: list[int] = []
@@ -77,10 +112,11 @@ class Block:
         plain = [b" ".join(t.encode().split()) if t else b"" for t in texts]
         words = hash_words(plain, SPACED_WORDS)
         order = words.hashes >> np.uint64(1)
-        order[self.frequent[(words.hashes >> CELL_SHIFT).astype(np.int64)]] |= np.uint64(1 << 63)
-        least, whole = sliding_min(order, self.size), run_starts(words.bounds, self.size)
+        order[self.shares[(words.hashes >> CELL_SHIFT).astype(np.int64)] > FREQUENT_SHARE] |= np.uint64(1 << 63)
+        whole = run_starts(words.bounds, self.size)
+        keys = window_keys(order, sliding_min(order, self.size), whole, self.size, self.shares, BUCKETS_PER_KEY / self.buckets)
         opens = whole.copy()
-        opens[1:] &= ~whole[:-1] | (least[1:] != least[:-1])
+        opens[1:] &= ~whole[:-1] | (keys[1:] != keys[:-1])
         at = np.arange(len(opens))
         since = at - np.maximum.accumulate(np.where(opens, at, 0))
         first = np.flatnonzero(whole & (since % WINDOWS_PER_STRING == 0))
@@ -89,7 +125,7 @@ class Block:
         stops = words.ends[first + windows + self.size - 2]
         cut = [words.data[a:b] for a, b in zip(words.starts[first].tolist(), stops.tolist(), strict=True)]
         entry = np.fromiter((self.strings.setdefault(s, len(self.strings)) for s in cut), np.int32, len(cut))
-        bucket = (mix(least[first]) % np.uint64(self.buckets)).astype(np.int32)
+        bucket = (mix(keys[first]) % np.uint64(self.buckets)).astype(np.int32)
         self.members.append((entry, (owner + len(self.ids)).astype(np.int32), (first - words.bounds[owner]).astype(np.int32), bucket))
         self.ids += ids
         self.texts += plain
@@ -208,23 +244,22 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW_WORDS, block_chars:
     Null texts count as empty; a null id comes before all others; rows with
     equal ids do not remove each other's words. Windows are judged on the input.
     """
-    cells, words = frequent_cells(documents)
-    frequent = np.zeros(1 << (64 - int(CELL_SHIFT)), bool)
-    frequent[cells] = True
-    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(frequent))
+    cells, shares, words = common_cells(documents)
+    shared = documents.sparkSession.sparkContext.broadcast((cells, shares))
     buckets = max(1, words // words_per_bucket)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marks = np.unpackbits(shared.value).astype(bool)
+        share_of = np.full(1 << (64 - int(CELL_SHIFT)), COUNTED_SHARE)
+        share_of[shared.value[0]] = shared.value[1]
         number = TaskContext.get().partitionId() << 32
-        block = Block(size, marks, buckets)
+        block = Block(size, share_of, buckets)
         for batch in batches:
             ids, texts = batch["doc_id"].tolist(), batch["text"].tolist()
             for start, end in slices(texts):
                 block.add(ids[start:end], texts[start:end])
                 if block.chars > block_chars:
                     yield block.rows(number)
-                    number, block = number + 1, Block(size, marks, buckets)
+                    number, block = number + 1, Block(size, share_of, buckets)
         if block.ids:
             yield block.rows(number)
 
