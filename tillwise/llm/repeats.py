@@ -31,6 +31,8 @@ WINDOW_WORDS = 13
 #: Characters of the documents that form a block, and words whose windows share a bucket on average.
 BLOCK_CHARS = 12_000_000
 WORDS_PER_BUCKET = 300_000
+#: Buckets that one task sorts, so that tasks stay equally large however large the corpus is.
+BUCKETS_PER_TASK = 4
 #: A word is frequent if its hash cell holds more than this share of all words.
 FREQUENT_SHARE = 1e-4
 #: Hash cells with a smaller share of the words are taken to hold this much.
@@ -264,6 +266,7 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW_WORDS, block_chars:
             yield block.rows(number)
 
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    packed = texts.mapInPandas(pack, PACKED)
+    parts = -(-buckets // BUCKETS_PER_TASK)
+    packed = texts.mapInPandas(pack, PACKED).repartition(parts, "key")
     answered = packed.groupBy("key").applyInPandas(lambda rows: sort_bucket(rows, size), PACKED)
-    return answered.groupBy("block").applyInPandas(lambda rows: cut_repeats(rows, size), "doc_id long, n_words long, n_removed long, kept_text string")
+    return answered.repartition(parts, "block").groupBy("block").applyInPandas(lambda rows: cut_repeats(rows, size), "doc_id long, n_words long, n_removed long, kept_text string")
