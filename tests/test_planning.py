@@ -15,7 +15,9 @@ from tests.conftest import data_folder
 from tests.rows import customers_frame, products_frame, sale, sales_frame, stores_frame
 from tillwise.operators import arrivals, forecast, growth
 from tillwise.operators.basket_rules import basket_rules, least_baskets
-from tillwise.operators.cleaning import warehouse_facts
+from tillwise.operators.cleaning import parse_dates, warehouse_facts
+from tillwise.operators.profit_bridge import profit_bridge
+from tillwise.operators.returns import match_returns
 from tillwise.plans import jobs
 from tillwise.plans.validated_load import load_validated
 from tillwise.sources.star import Star, read_star
@@ -163,3 +165,35 @@ def test_master_dataset_carries_every_fact_column(spark):
     columns = jobs.master_dataset(spark, data_folder("sf0.001")).columns
     assert columns[:4] == ["transaction_id", "transaction_date", "store_id", "customer_id"] and columns[-1] == "lifetime_value"
     assert len(columns) == 26
+
+
+def test_returns_take_units_in_order_of_purchase(spark):
+    rng = random.Random(5)
+    rows, stock, want = [], {}, Counter()
+    for day in range(1, 29):
+        for _ in range(rng.randrange(12)):
+            key, units = (rng.randrange(3), rng.randrange(2)), rng.choice([-90, -3, -2, -1, 0, 1, 2, 3, 150])
+            number, date = len(rows), dt.date(2023, 2, day)
+            rows.append(sale(number, transaction_date=str(date), customer_id=key[0], product_id=key[1], quantity=units))
+            line = stock.setdefault(key, [])
+            line += [(number, date)] * units
+            for _ in range(-units):
+                origin, bought = line.pop(0) if line else (None, None)
+                want[number, origin, bought and (date - bought).days] += 1
+    rows += [sale(-1, customer_id=None, quantity=-4), sale(-2, transaction_date=None, quantity=-1), sale(-3, customer_id=None)]
+    want |= Counter({(-1, None, None): 4, (-2, None, None): 1})
+    got = match_returns(parse_dates(sales_frame(spark, rows), ["transaction_date"])).collect()
+    assert len(got) == len(want)
+    assert {(r.return_id, r.purchase_id, r.days_between): r.units for r in got} == dict(want)
+
+
+def test_profit_bridge_adds_up(spark):
+    def sold(i, year, product, quantity, amount, cost):
+        return sale(i, transaction_date=f"{year}-03-01", product_id=product, quantity=quantity, total_amount=amount, total_cost=cost)
+
+    rows = [sold(1, 2021, 10, 2, 20, 10), sold(2, 2022, 10, 3, 36, 18), sold(3, 2022, 11, 1, 9, 4), sold(4, 2024, 10, 1, 5, 1), sold(5, 2022, None, 1, 2, 1)]
+    products = products_frame(spark, [(10, "a", "Toys", 5, 10), (11, "b", "Toys", 4, 9)])
+    got = {r.category: tuple(map(float, r[2:])) for r in profit_bridge(warehouse_facts(sales_frame(spark, rows)), products).collect() if r.year == 2022}
+    # Scaled to three units, the first year's revenue is 30 and its cost 15.
+    assert got == {"Toys": (13, 5, 6, -3, 5), None: (1, 0, 0, 0, 1)}
+    assert profit_bridge(warehouse_facts(sales_frame(spark, rows)), products).count() == 2

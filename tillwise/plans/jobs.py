@@ -25,6 +25,8 @@ from tillwise.operators import cleaning
 from tillwise.operators.basket_rules import basket_rules as _basket_rules
 from tillwise.operators.cleaning import cleaned_facts, fill_discounts, first_arrival, parse_dates, warehouse_facts
 from tillwise.operators.cooccurrence import cross_sell_pairs as _cross_sell_pairs
+from tillwise.operators.profit_bridge import profit_bridge as _profit_bridge
+from tillwise.operators.returns import match_returns as _match_returns
 from tillwise.plans.curate import curate_tables as _curate_tables, read_curated
 from tillwise.plans.suites import REPORT_AS_OF, chart_panels, store_results, warehouse_reports
 from tillwise.plans.validated_load import load_validated
@@ -604,6 +606,17 @@ def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return growth.returns_by_product(facts, star.products, star.stores)
 
 
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchases that returned units came from; returns without a purchase stand out."""
+    return _match_returns(parse_dates(first_arrival(_star(spark, folder).transactions), ["transaction_date"]))
+
+
+def profit_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly profit change per category by units, prices, costs and product range."""
+    star, facts = _facts(spark, folder)
+    return _profit_bridge(facts, star.products)
+
+
 def store_traffic_forecast(spark: SparkSession, folder: str, as_of: dt.date = FORECAST_AS_OF) -> DataFrame:
     """Expected sale lines per store and day for the four weeks from ``as_of`` on."""
     return forecast.store_traffic_forecast(_facts(spark, folder)[1], as_of)
