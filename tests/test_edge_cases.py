@@ -18,7 +18,7 @@ from tillwise.operators import charts, customers, features, quality, reports
 from tillwise.operators.cleaning import cleaned_facts, warehouse_facts
 from tillwise.operators.cooccurrence import cross_sell_pairs
 from tillwise.operators.quantiles import distinct_counts, exact_quantiles
-from tillwise.sources.warehouse import append_if_absent
+from tillwise.sources.warehouse import KEYS_PER_BLOCK, append_if_absent, touched_blocks
 
 
 def _one_col(spark, values, dtype):
@@ -231,7 +231,20 @@ def test_append_if_absent_keeps_stored_rows_and_first_new_row(spark, tmp_path):
     batch = spark.createDataFrame([(1, "b", 1), (2, "c", 2), (2, "d", 3)], "k long, v string, seq long")
     assert append_if_absent(spark, target, batch, "k", "seq") == 1
     assert append_if_absent(spark, target, batch, "k", "seq") == 0
-    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(1, "a"), (2, "c")]
+    assert sorted(tuple(r) for r in spark.read.parquet(target).select("k", "v").collect()) == [(1, "a"), (2, "c")]
+
+
+def test_a_load_reads_only_the_keys_near_those_it_brings(spark, tmp_path):
+    target, schema = str(tmp_path / "facts"), "k long, v string, seq long"
+    block = KEYS_PER_BLOCK
+    first = [(k, "first", k) for k in (1, 2, block, 5 * block, 5 * block + 1)]
+    assert append_if_absent(spark, target, spark.createDataFrame(first, schema), "k", "seq") == 5
+    late = spark.createDataFrame([(2, "late", 9), (5 * block + 1, "late", 10), (5 * block + 2, "late", 11), (9 * block, "late", 12)], schema)
+    read = touched_blocks(spark.read.parquet(target), late, "k")
+    assert {r[0].split("key_block=")[1].split("/")[0] for r in read.select("_metadata.file_path").collect()} == {"0", "5"}
+    # A file that cannot be read lies where the load has no reason to look.
+    (tmp_path / "facts" / "key_block=1" / "broken.parquet").write_text("made up: not a table")
+    assert append_if_absent(spark, target, late, "k", "seq") == 2
 
 
 def test_scores_do_not_depend_on_the_number_of_buckets(spark, request):

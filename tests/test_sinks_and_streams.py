@@ -121,7 +121,7 @@ def test_batch_replayed_after_a_stop_is_complete(spark, tmp_path, stopped):
         left = f"{facts}/data/part=1/attempt=stopped"
         os.makedirs(left)
         if stopped == "half of the rows":
-            sink.new_rows(batch, 1).limit(3).write.mode("append").parquet(left)
+            sink.new_rows(batch, 1).limit(3).write.mode("append").partitionBy("key_block").parquet(left)
     sink(batch, 1)
     assert sorted(r.transaction_id for r in fact_stream.read_fact_store(spark, store).collect()) == list(range(1, 9))
     assert fact_stream.read_monthly_trend(spark, store).agg(F.sum("transactions")).first()[0] == 8

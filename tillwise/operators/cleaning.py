@@ -26,7 +26,7 @@ EXPORT_CALENDAR_COLUMNS = ["year", "month", "quarter", "day_of_week"]
 INGEST_COLUMNS = ["ingest_seq", "ingested_at", "source_file"]
 
 
-def first_arrival(df: DataFrame, key: str = "transaction_id", order_by: str = "ingest_seq") -> DataFrame:
+def first_arrival(df: DataFrame, key: str | list[str] = "transaction_id", order_by: str = "ingest_seq") -> DataFrame:
     """Keep the row with the lowest ``order_by`` per ``key``; all columns unchanged."""
     earlier = Window.partitionBy(key).orderBy(F.col(order_by).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     arrivals = df.withColumn("_arrival", F.count(F.lit(1)).over(earlier))

@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 from tillwise.operators import arrivals, charts, customers, enrich, features, forecast, growth, quality, reports, summaries
 from tillwise.operators import cleaning
 from tillwise.operators.basket_rules import basket_rules as _basket_rules
+from tillwise.operators.clusters import customer_clusters as _customer_clusters
 from tillwise.operators.cleaning import cleaned_facts, fill_discounts, first_arrival, parse_dates, warehouse_facts
 from tillwise.operators.cooccurrence import cross_sell_pairs as _cross_sell_pairs
+from tillwise.operators.labels import LABEL_COLUMNS, label_spellings, with_labels
 from tillwise.operators.profit_bridge import profit_bridge as _profit_bridge
+from tillwise.operators.recommendations import product_recommendations as _product_recommendations
+from tillwise.operators.repeat_purchases import repeat_purchase_odds as _repeat_purchase_odds
 from tillwise.operators.returns import match_returns as _match_returns
 from tillwise.plans.curate import curate_tables as _curate_tables, read_curated
 from tillwise.plans.suites import REPORT_AS_OF, chart_panels, store_results, warehouse_reports
@@ -38,10 +42,10 @@ from tillwise.sources.warehouse import (
     append_if_absent as _append_if_absent,
     conform_to_warehouse,
     load_warehouse as _load_warehouse,
+    read_stored,
     read_warehouse,
-    warehouse_schema,
 )
-from tillwise.sources.workspace import run_folder
+from tillwise.sources.workspace import checkpointed, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +58,9 @@ MERGE_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 # First day of the store traffic forecast; what was sold earlier is its history.
 FORECAST_AS_OF = dt.date(2024, 12, 1)
 
+# Day from which on customers are expected to return; what was sold earlier is known.
+RETURN_AS_OF = dt.date(2024, 10, 1)
+
 # Customers repeat only as verbatim copies, and sale lines sharing an arrival
 # number are verbatim re-deliveries, so these columns identify whole rows.
 ROW_IDENTITY = {"customers": ["customer_id"], "pos_transactions": ["ingest_seq"]}
@@ -135,7 +142,7 @@ def append_if_absent(spark: SparkSession, folder: str, cutoff: dt.datetime = MER
     inserted = _append_if_absent(spark, target, batch, "transaction_id", ARRIVAL_COLUMN, FACT_COLUMNS)
     rerun = _append_if_absent(spark, target, batch, "transaction_id", ARRIVAL_COLUMN, FACT_COLUMNS)
     REPORTED["append_if_absent"] = {"stored": stored, "inserted": inserted, "inserted_on_rerun": rerun}
-    return spark.read.schema(warehouse_schema("pos_transactions")).parquet(target)
+    return read_stored(spark, "pos_transactions", target)
 
 
 def validated_fact_load(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -620,3 +627,37 @@ def profit_bridge(spark: SparkSession, folder: str) -> DataFrame:
 def store_traffic_forecast(spark: SparkSession, folder: str, as_of: dt.date = FORECAST_AS_OF) -> DataFrame:
     """Expected sale lines per store and day for the four weeks from ``as_of`` on."""
     return forecast.store_traffic_forecast(_facts(spark, folder)[1], as_of)
+
+
+# ---------------------------------------------------------------------------
+# Customers and labels
+
+
+def customer_clusters(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Buyers in ``k`` groups of similar recency, frequency and spend."""
+    return _customer_clusters(customers.rfm_metrics(_facts(spark, folder)[1]), k)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products per customer that buyers of the same products bought and they did not."""
+    star, facts = _facts(spark, folder)
+    return _product_recommendations(facts, star.products)
+
+
+def repeat_purchase_odds(spark: SparkSession, folder: str, as_of: dt.date = RETURN_AS_OF) -> DataFrame:
+    """Chance of another purchase within 90 days from ``as_of`` on, per customer."""
+    return _repeat_purchase_odds(_facts(spark, folder)[1], as_of)
+
+
+def conform_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four tables, one row per key, with one label per group of spellings; returns the spellings."""
+    star = _star(spark, folder)
+    tables = {table: star.table(table) for table in LABEL_COLUMNS}
+    tables["pos_transactions"] = first_arrival(star.transactions)
+    tables["customers"] = star.customers.dropDuplicates(["customer_id"])
+    spellings = checkpointed(label_spellings(tables))
+    out_dir = run_folder(spark, "labels")
+    for table, rows in tables.items():
+        with_labels(rows, table, spellings).write.parquet(f"{out_dir}/{table}")
+    REPORTED["conform_labels"] = {"folder": out_dir}
+    return spellings
