@@ -52,11 +52,15 @@ def product_recommendations(facts: DataFrame, products: DataFrame, n: int = RECO
     bought along with other products, get fewer or no rows.
     """
     bought = checkpointed(purchases(facts, products))
-    similar = broadcast_if_small(checkpointed(product_similarity(bought, products)))
+    # A product is no news to those who bought it: its row without similarity marks it in their scores.
+    itself = products.select("product_id", F.col("product_id").alias("other_id"), F.lit(None).cast("double").alias("similarity"))
+    similar = broadcast_if_small(checkpointed(product_similarity(bought, products).unionByName(itself)))
     # With a customer's purchases in one task, scores are summed and ranked there: only purchases are shuffled.
-    scored = bought.repartition("customer_id").join(similar, "product_id").groupBy("customer_id", F.col("other_id").alias("product_id"))
-    scores = scored.agg(F.round(F.sum("similarity"), 6).alias("score")).where("score > 0")
-    new = scores.join(bought, ["customer_id", "product_id"], "left_anti")
+    # The number of tasks is fixed, as the work grows with the products compared and not with the bytes of the purchases.
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compared = bought.repartition(tasks, "customer_id").join(similar, "product_id").groupBy("customer_id", F.col("other_id").alias("product_id"))
+    scores = compared.agg(F.round(F.sum("similarity"), 6).alias("score"), F.count_if(F.col("similarity").isNull()).alias("own"))
+    new = scores.where("own = 0 AND score > 0")
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
     named = ranked.join(broadcast_if_small(products.select("product_id", "product_name")), "product_id")
