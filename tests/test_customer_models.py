@@ -8,6 +8,8 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.observation import Observation
 
 from tests.conftest import data_folder
 from tests.rows import products_frame, sale, sales_frame
@@ -83,6 +85,15 @@ def test_repeat_purchase_odds_without_history(spark):
     assert [tuple(r) for r in got.collect()] == [(100, 0.5)]
 
 
+def test_repeat_purchase_odds_in_a_session_that_observed_a_table(spark):
+    spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("rows")).collect()
+    # Made-up sales: customers 1 to 4 buy in January, 1 and 2 several times; these return in March, and 1 again in May.
+    days = [(c, "2023-01-10") for c in (1, 1, 1, 2, 2, 2, 3, 4)] + [(1, "2023-03-10"), (2, "2023-03-12"), (1, "2023-05-02")]
+    rows = [sale(i, customer_id=c, transaction_date=day) for i, (c, day) in enumerate(days)]
+    odds = {r.customer_id: r.probability for r in repeat_purchase_odds(warehouse_facts(sales_frame(spark, rows)), dt.date(2023, 5, 20)).collect()}
+    assert sorted(odds) == [1, 2, 3, 4] and all(0 < p < 1 for p in odds.values()) and odds[1] > odds[3] == odds[4]
+
+
 def test_recommendations_by_hand(spark):
     # Made-up purchases: 1 buys A and B, 2 buys A and B and C, 3 buys A only and returns D.
     bought = [(1, 10), (1, 11), (2, 10), (2, 11), (2, 12), (3, 10), (3, 10), (2, 99), (None, 12)]

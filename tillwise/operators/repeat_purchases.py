@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,5 +60,6 @@ def repeat_purchase_odds(facts: DataFrame, as_of: dt.date, horizon: int = HORIZO
     inputs = [c for c in now.columns if c not in ("customer_id", "returned")]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     model = LogisticRegression(labelCol="returned", regParam=PENALTY).fit(assembler.transform(earlier))
-    scored = model.transform(assembler.transform(now))
-    return scored.select("customer_id", vector_to_array("probability")[1].alias("probability"))
+    # The formula itself, as the fitted model holds on to the session, which not every session allows to be sent to tasks.
+    weighted = sum((F.col(c) * w for c, w in zip(inputs, model.coefficients.toArray().tolist())), F.lit(model.intercept))
+    return now.select("customer_id", (1 / (1 + F.exp(-weighted))).alias("probability"))
