@@ -13,6 +13,7 @@ from pyspark.sql.observation import Observation
 
 from tests.conftest import data_folder
 from tests.rows import products_frame, sale, sales_frame
+from tillwise.operators import recommendations
 from tillwise.operators.cleaning import warehouse_facts
 from tillwise.operators.clusters import MEASURES, customer_clusters
 from tillwise.operators.labels import label_spellings, with_labels
@@ -104,6 +105,15 @@ def test_recommendations_by_hand(spark):
     assert [tuple(r) for r in got] == [(1, 1, 12, "C", third), (3, 1, 11, "B", half), (3, 2, 12, "C", round(1 / 3**0.5, 6))]
 
 
+def test_recommendations_do_not_depend_on_what_is_scored_at_once(spark, monkeypatch):
+    folder = data_folder("sf0.001")
+    whole = sorted(map(tuple, jobs.product_recommendations(spark, folder).collect()))
+    monkeypatch.setattr(recommendations, "PRODUCTS_AT_ONCE", 3)
+    monkeypatch.setattr(recommendations, "PURCHASES_AT_ONCE", 5)
+    parts = sorted(map(tuple, jobs.product_recommendations(spark, folder).collect()))
+    assert whole and parts == whole
+
+
 def test_spellings_share_the_most_common_tidy_label(spark):
     texts = ["Card", " card", "card ", "card", "Gift  card", "gift card", "", "  ", None, "Café", "Cafe"]
     rows, columns = spark.createDataFrame([(t,) for t in texts], "payment_method string"), {"sales": ["payment_method"]}
