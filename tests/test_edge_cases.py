@@ -217,6 +217,17 @@ def test_cross_sell_tasks_hold_a_bounded_number_of_pairs(monkeypatch):
     assert summed.equals(whole[0].groupby(["product_1_id", "product_2_id"]).sum()) and set(summed["pairs"]) == {30}
 
 
+def test_cross_sell_divides_a_large_basket(monkeypatch):
+    from tillwise.operators import cooccurrence
+
+    # A made-up basket of 60 products, which make 1,770 pairs.
+    basket = pd.DataFrame({"customer_id": 1, "_day": 1, "product_id": np.arange(60), "_n": 1, "_nn": 1, "_cents": 100})
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_CHUNK", 100)
+    parts = list(cooccurrence._cells(basket))
+    assert max(map(len, parts)) <= 100 and sum(map(len, parts)) == 1770
+    assert len(pd.concat(parts).drop_duplicates(["product_1_id", "product_2_id"])) == 1770
+
+
 def test_ltv_histogram_bins_and_median(spark):
     rows = [sale(1, customer_id=1, total_amount=0), sale(2, customer_id=2, total_amount=5), sale(3, customer_id=3, total_amount=10), sale(4, customer_id=4, total_amount=None)]
     cust = customers_frame(spark, [(i, f"Made-up {i}", None, None, "Standard") for i in (1, 2, 3, 4)])

@@ -37,26 +37,19 @@ from tillwise.sources.schemas import TOTAL
 
 PAIR_SCHEMA = "product_1_id long, product_2_id long, pairs long, valid_pairs long, revenue_cents long"
 
-# Upper bound of line pairs materialised in memory at once by one task.
-PAIRS_PER_CHUNK = 4_000_000
+# Line pairs materialised in memory at once by one task; a single product's partners may exceed it.
+PAIRS_PER_CHUNK = 1_000_000
 
 # Cells that a task gathers before it adds them up, and passes them on if they stay more than half.
-HELD_CELLS = 4_000_000
+HELD_CELLS = 2_000_000
 
 
-def _pairs_of_chunk(basket: np.ndarray, pid: np.ndarray, n: np.ndarray, nn: np.ndarray, cents: np.ndarray) -> pd.DataFrame:
-    """Co-occurrence cells of whole baskets (rows sorted by basket, then product id)."""
-    size = len(pid)
-    starts = np.flatnonzero(np.r_[True, basket[1:] != basket[:-1]])
-    ends = np.r_[starts[1:], size]
-    end_of_row = np.repeat(ends, ends - starts)
-    partners = end_of_row - np.arange(size) - 1
-    total = int(partners.sum())
-    if total == 0:
-        return pd.DataFrame(columns=["product_1_id", "product_2_id", "pairs", "valid_pairs", "revenue_cents"])
-    first = np.repeat(np.arange(size), partners)
-    offset_in_group = np.arange(total) - np.repeat(np.cumsum(partners) - partners, partners)
-    second = first + 1 + offset_in_group
+def _pairs_of_rows(rows: slice, ends: np.ndarray, pid: np.ndarray, n: np.ndarray, nn: np.ndarray, cents: np.ndarray) -> pd.DataFrame:
+    """Co-occurrence cells of the given rows with the later ones of their baskets, which end before ``ends``."""
+    at = np.arange(rows.start, rows.stop)
+    partners = ends[rows] - at - 1
+    first = np.repeat(at, partners)
+    second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(partners) - partners, partners)
     cells = pd.DataFrame(
         {
             "product_1_id": pid[first],
@@ -77,19 +70,15 @@ def _basket_codes(pdf: pd.DataFrame) -> np.ndarray:
     return np.cumsum(change)
 
 
-def _chunks(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Split rows sorted by basket into runs of whole baskets of bounded pair count."""
-    basket = _basket_codes(pdf)
-    starts = np.flatnonzero(np.r_[True, basket[1:] != basket[:-1]])
-    sizes = np.diff(np.r_[starts, len(basket)])
-    pair_counts = sizes * (sizes - 1) // 2
-    begin, acc = 0, 0
-    for i, pc in enumerate(pair_counts):
-        if acc and acc + pc > PAIRS_PER_CHUNK:
-            yield pdf.iloc[starts[begin] : starts[i]]
-            begin, acc = i, 0
-        acc += pc
-    yield pdf.iloc[starts[begin] :]
+def _chunks(partners: np.ndarray) -> Iterator[slice]:
+    """Runs of rows with a bounded number of pairs; a large basket is divided as well."""
+    total, begin = np.cumsum(partners), 0
+    while begin < len(partners):
+        before = total[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(total, before + PAIRS_PER_CHUNK, side="right")))
+        if total[end - 1] > before:
+            yield slice(begin, end)
+        begin = end
 
 
 class CellSums:
@@ -138,16 +127,14 @@ def cooccurrence_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 
 def _cells(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Co-occurrence cells of whole baskets (rows sorted by basket, then product id)."""
     if pdf.empty:
         return
-    for part in _chunks(pdf):
-        yield _pairs_of_chunk(
-            _basket_codes(part),
-            part["product_id"].to_numpy(dtype=np.int64),
-            part["_n"].to_numpy(dtype=np.int64),
-            part["_nn"].to_numpy(dtype=np.int64),
-            part["_cents"].to_numpy(dtype=np.int64),
-        )
+    basket = _basket_codes(pdf)
+    ends = np.searchsorted(basket, basket, side="right")
+    columns = [pdf[c].to_numpy(dtype=np.int64) for c in ("product_id", "_n", "_nn", "_cents")]
+    for rows in _chunks(ends - np.arange(len(pdf)) - 1):
+        yield _pairs_of_rows(rows, ends, *columns)
 
 
 def product_pair_counts(facts: DataFrame, known: DataFrame) -> DataFrame:
