@@ -152,8 +152,9 @@ def master_dataset(facts: DataFrame, products: DataFrame, stores: DataFrame, cus
         .join(rollup.select("customer_id", "lifetime_value"), "customer_id", "left")
     )
     key_counts = rollup.select("customer_id", F.col("transaction_count").alias("rows"))
-    with_products = facts.join(product_attrs, "product_id", "left").join(store_attrs, "store_id", "left")
-    joined = skew_safe_join(with_products, profile, "customer_id", key_counts, how="left")
+    # Customers first: only this join may shuffle sale lines, which are smaller without the other tables' texts.
+    with_customers = skew_safe_join(facts, profile, "customer_id", key_counts, how="left")
+    joined = with_customers.join(product_attrs, "product_id", "left").join(store_attrs, "store_id", "left")
     return joined.select(*facts.columns, *MASTER_ATTRIBUTES)
 
 
