@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_folder
 from tests.rows import sale, sales_frame
 from tillwise.operators.cleaning import warehouse_facts
+from tillwise.operators.enrich import MASTER_ATTRIBUTES, master_dataset
 from tillwise.plans.curate import curate_tables, read_curated
 from tillwise.sources.csv_export import export_star_csv
 from tillwise.sources.star import csv_reader, read_star, read_table
@@ -62,6 +63,20 @@ def test_curated_tables_are_replaced_by_a_rerun(spark, tmp_path):
     assert revenue == master_revenue
 
 
+def test_master_table_repeats_the_cleaned_lines(spark, tmp_path, capsys):
+    star = read_star(spark, data_folder("odd"))
+    curate_tables(spark, star, str(tmp_path / "curated"))
+    tables = read_curated(spark, str(tmp_path / "curated"))
+    clean, master = tables["transactions_cleaned"], tables["master_dataset"]
+    assert master.columns == clean.columns + MASTER_ATTRIBUTES
+    repeated = master.select(clean.columns)
+    assert repeated.schema == clean.schema and repeated.exceptAll(clean).isEmpty() and clean.exceptAll(repeated).isEmpty()
+    # Lines meet their customers, for which they may have to move, before they get any product's texts.
+    master_dataset(clean, star.products, star.stores, star.customers).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Join [product_id") < plan.index("Join [customer_id")
+
+
 def _recount(spark, out):
     return [
         type("Row", (), {"table_name": name, "record_count": df.count()})

@@ -10,7 +10,7 @@ the current set and never appends to an earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
@@ -18,7 +18,7 @@ from tillwise.functions.bands import season, transaction_size
 from tillwise.functions.calendar import calendar_columns
 from tillwise.functions.numeric import round_row_ratio
 from tillwise.operators.cleaning import clean_transactions
-from tillwise.operators.enrich import customer_features, master_dataset, product_features, store_features
+from tillwise.operators.enrich import MASTER_ATTRIBUTES, customer_features, master_dataset, product_features, store_features
 from tillwise.operators.features import margin_pct_expr
 from tillwise.sources.attempts import finish, finished_parts, new_attempt
 from tillwise.sources.star import Star
@@ -26,26 +26,42 @@ from tillwise.sources.star import Star
 CURATED_TABLES = ["transactions_cleaned", "customers_cleaned", "products_cleaned", "stores_cleaned", "master_dataset"]
 
 
+#: Row features that take longer to derive again than to send along with a sale line.
+SENT_FEATURES = ("profit_margin_pct", "revenue_per_unit")
+
+
+def row_features() -> dict[str, Column]:
+    """Calendar, season, sale-metric and size columns and ``calculated_profit`` of a cleaned sale line, by name."""
+    cal = calendar_columns(F.col("transaction_date"))
+    return {
+        "calculated_profit": (F.col("total_amount") - F.col("total_cost")).cast("decimal(13,2)"),
+        **cal,
+        "season": season(cal["month"]),
+        "profit_margin_pct": margin_pct_expr(),
+        "discount_given": F.coalesce(F.col("discount_pct") > 0, F.lit(False)).cast("int"),
+        "revenue_per_unit": round_row_ratio(F.col("total_amount"), F.col("quantity"), 2, num_scale=2, den_scale=0),
+        "transaction_size": transaction_size(F.col("total_amount")),
+    }
+
+
 def transactions_cleaned(tx: DataFrame) -> DataFrame:
-    """Cleaned sale lines with calendar, season, sale-metric and size columns and ``calculated_profit``.
+    """Cleaned sale lines with their row features.
 
     The stored year, month, quarter and day_of_week are replaced by values
     derived from the parsed sale date (day_of_week becomes Monday = 0).
     """
-    clean = clean_transactions(tx)
-    d = F.col("transaction_date")
-    cal = calendar_columns(d)
-    return clean.withColumns(
-        {
-            "calculated_profit": (F.col("total_amount") - F.col("total_cost")).cast("decimal(13,2)"),
-            **cal,
-            "season": season(cal["month"]),
-            "profit_margin_pct": margin_pct_expr(),
-            "discount_given": F.coalesce(F.col("discount_pct") > 0, F.lit(False)).cast("int"),
-            "revenue_per_unit": round_row_ratio(F.col("total_amount"), F.col("quantity"), 2, num_scale=2, den_scale=0),
-            "transaction_size": transaction_size(F.col("total_amount")),
-        }
-    )
+    return clean_transactions(tx).withColumns(row_features())
+
+
+def master_cleaned(clean: DataFrame, raw: Star) -> DataFrame:
+    """The master table of stored ``transactions_cleaned``.
+
+    Most row features are derived again once the lines have met their customers,
+    so that they are not sent between machines for it.
+    """
+    light = {name: feature for name, feature in row_features().items() if name not in SENT_FEATURES}
+    master = master_dataset(clean.drop(*light), raw.products, raw.stores, raw.customers)
+    return master.withColumns(light).select(*clean.columns, *MASTER_ATTRIBUTES)
 
 
 def curated_paths(out_dir: str) -> dict[str, str]:
@@ -74,7 +90,7 @@ def curate_tables(spark: SparkSession, raw: Star, out_dir: str) -> DataFrame:
 
     def write(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         obs = Observation(f"curated_{name}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(paths[name])
@@ -85,6 +101,6 @@ def curate_tables(spark: SparkSession, raw: Star, out_dir: str) -> DataFrame:
     write("customers_cleaned", customer_features(clean, raw.customers))
     write("products_cleaned", product_features(clean, raw.products))
     write("stores_cleaned", store_features(clean, raw.stores))
-    write("master_dataset", master_dataset(clean, raw.products, raw.stores, raw.customers))
+    write("master_dataset", master_cleaned(clean, raw))
     finish(spark, out_dir, run, attempt)
     return spark.createDataFrame([(n, counts[n]) for n in CURATED_TABLES], "table_name string, record_count bigint")
