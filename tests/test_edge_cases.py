@@ -325,6 +325,17 @@ def test_unparsable_sale_date_fails_the_job(spark):
         cleaned_facts(tx).collect()
 
 
+def test_only_iso_sale_dates_are_parsed(spark):
+    import pytest
+
+    # Made-up spellings that a plain cast to a date would accept.
+    for text in ("2023-5-1", "2023-05", " 2023-05-01", "2023-05-01 10:00:00"):
+        with pytest.raises(Exception, match="unparsable date|INCONSISTENT_BEHAVIOR"):
+            cleaned_facts(sales_frame(spark, [sale(1, transaction_date=text)])).collect()
+    leap = cleaned_facts(sales_frame(spark, [sale(1, transaction_date="2024-02-29")])).first()
+    assert leap.transaction_date.isoformat() == "2024-02-29"
+
+
 def test_tables_stored_as_part_folders_are_read(spark, tmp_path):
     from tillwise.sources.star import read_star
 

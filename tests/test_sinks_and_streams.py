@@ -173,3 +173,10 @@ def test_a_load_shuffles_no_stored_keys(spark):
     assert fresh.count() == 10
     plan = fresh._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan and "strategy=broadcast" in plan
+
+
+def test_a_large_batch_is_not_broadcast_to_a_store_of_similar_size(spark):
+    stored, batch = spark.range(1_000_000), spark.range(400_000, 1_000_010)
+    fresh = drop_stored(batch, stored, "id")
+    assert sorted(r.id for r in fresh.collect()) == list(range(1_000_000, 1_000_010))
+    assert "strategy=broadcast" not in fresh._jdf.queryExecution().optimizedPlan().toString()
